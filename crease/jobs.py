@@ -9,9 +9,14 @@ the session's shared folder (see `crease.session.shared_dir`).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, filters, overview, teams
+from crease.operators import batting, bowling, filters, history, overview, quality, teams
+from crease.plans import winner_model
+from crease.session import shared_dir
 from crease.sources.tables import Tables
 
 # Default selections of the dashboard's global filters.
@@ -174,3 +179,86 @@ def run_rate_by_over(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rate_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.run_rate_heatmap(_t(spark, data_dir).deliveries)
+
+
+# History, features and the winner model ----------------------------------------
+
+def prior_team_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.prior_team_win_rate(_t(spark, data_dir).matches).drop("side")
+
+
+def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.training_features(_t(spark, data_dir).matches)
+
+
+def team_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.team_win_rates(_t(spark, data_dir).matches)
+
+
+def h2h_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.h2h_win_rates(_t(spark, data_dir).matches)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = history.labelled_matches(_t(spark, data_dir).matches)
+    return history.stratified_split(labelled.select("id", "label"), 0.2, 42)
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the winner model of a data folder is kept, under the shared folder."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/winner-model-{digest}"
+
+
+def train_match_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winner_model.train_match_winner_model(spark, _t(spark, data_dir).matches, model_path(spark, data_dir))
+
+
+def _trained(spark: SparkSession, data_dir: str) -> str:
+    path = model_path(spark, data_dir)
+    if not winner_model.model_exists(spark, path):
+        winner_model.train_match_winner_model(spark, _t(spark, data_dir).matches, path)
+    return path
+
+
+def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _trained(spark, data_dir)
+    return winner_model.score_fixtures(spark, _t(spark, data_dir).fixtures, path)
+
+
+def win_probability_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winner_model.win_probability_bands(score_upcoming_fixtures(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winner_model.feature_importance(spark, _trained(spark, data_dir))
+
+
+# Data quality ------------------------------------------------------------------
+
+def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.validate_deliveries(t.deliveries, t.matches)
+
+
+def validate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.validate_matches(t.matches, t.deliveries)
+
+
+def dedupe_delivery_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_delivery_replays(_t(spark, data_dir).deliveries)
+
+
+def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.orphan_deliveries(t.deliveries, t.matches)
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_deliveries(_t(spark, data_dir).deliveries, 6.0)
+
+
+def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.approx_distinct_players_by_season(t.deliveries, t.matches)
