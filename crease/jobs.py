@@ -15,8 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import batting, bowling, filters, history, overview, quality, teams
-from crease.plans import winner_model
-from crease.session import shared_dir
+from crease.plans import ingest, winner_model
+from crease.session import fresh_dir, shared_dir
+from crease.streaming import feed, upserts
 from crease.sources.tables import Tables
 
 # Default selections of the dashboard's global filters.
@@ -262,3 +263,66 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return quality.approx_distinct_players_by_season(t.deliveries, t.matches)
+
+
+# Loading and storing -------------------------------------------------------------
+
+def ingest_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "ingest-matches")
+    return ingest.ingest_upload_files(spark, _t(spark, data_dir).uploads, "matches", out)
+
+
+def ingest_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "ingest-deliveries")
+    return ingest.ingest_upload_files(spark, _t(spark, data_dir).uploads, "deliveries", out)
+
+
+def upsert_match_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ingest.upsert_match_uploads(spark, t.matches, t.uploads, fresh_dir(spark, "match-table"))
+
+
+def clean_and_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ingest.clean_and_store_tables(spark, t.matches, t.deliveries, fresh_dir(spark, "store"))
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return ingest.export_tables_csv(spark, t.matches, t.deliveries, fresh_dir(spark, "export"))
+
+
+# Streams -------------------------------------------------------------------
+
+def _feed_source(data_dir: str) -> str:
+    return feed.single_file_glob(_t(None, data_dir).path("deliveries"))
+
+
+def stream_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = fresh_dir(spark, "delivery-feed")
+    query = feed.start_delivery_feed(
+        spark, _feed_source(data_dir), _t(spark, data_dir).matches, f"{work}/table", f"{work}/checkpoint"
+    )
+    query.awaitTermination()
+    return feed.read_delivery_table(spark, f"{work}/table")
+
+
+def live_innings_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.keep_running_total(spark, _feed_source(data_dir), feed.LIVE_INNINGS, fresh_dir(spark, "live-innings"))
+
+
+def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.keep_running_total(spark, _feed_source(data_dir), feed.BATTING_TOTALS, fresh_dir(spark, "batting-totals"))
+
+
+def streaming_bowling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.keep_running_total(spark, _feed_source(data_dir), feed.BOWLING_TOTALS, fresh_dir(spark, "bowling-totals"))
+
+
+def stream_match_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    work = fresh_dir(spark, "match-upserts")
+    source = feed.single_file_glob(t.path("csv_uploads"))
+    query = upserts.start_match_upserts(spark, source, f"{work}/state", f"{work}/checkpoint")
+    query.awaitTermination()
+    return upserts.current_match_table(spark, t.matches, f"{work}/state")
