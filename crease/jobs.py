@@ -326,3 +326,19 @@ def stream_match_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     query = upserts.start_match_upserts(spark, source, f"{work}/state", f"{work}/checkpoint")
     query.awaitTermination()
     return upserts.current_match_table(spark, t.matches, f"{work}/state")
+
+
+# Further views ---------------------------------------------------------------
+
+def run_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.run_rate_grid(_t(spark, data_dir).deliveries)
+
+
+def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.quarantine_deliveries(t.deliveries, t.matches)[1]
+
+
+def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return quality.quarantine_matches(t.matches, t.deliveries)[1]

@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from crease.functions.expr import count_when, cricket_overs, is_bowler_wicket, is_legal, non_empty, sum_long
 from crease.operators.cleaning import clean_deliveries, match_seasons
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
+from crease.session import shared_dir
 
 DEFAULT_REPLAY_WINDOW = "1 hour"
 
@@ -213,7 +214,10 @@ def start_delivery_feed(spark: SparkSession, source: str, matches: DataFrame, ta
     to each micro-batch (one row per id, so no row is multiplied).
     """
     stream = clean_deliveries(read_delivery_stream(spark, source, max_files_per_trigger))
-    seasons = match_seasons(matches).withColumnRenamed("id", "_id")
+    # The lookup is reduced to one row per id once, in the shared folder,
+    # instead of re-reading and de-duplicating the match table every batch.
+    shared_dir(spark)
+    seasons = match_seasons(matches).withColumnRenamed("id", "_id").checkpoint(eager=True)
     fed = stream.join(seasons, stream["match_id"] == seasons["_id"], "left").select(*DELIVERY_FEED_COLUMNS, "season")
     writer = (
         fed.writeStream.format("parquet")
