@@ -188,6 +188,10 @@ def prior_team_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.prior_team_win_rate(_t(spark, data_dir).matches).drop("side")
 
 
+def prior_h2h_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.prior_h2h_win_rate(_t(spark, data_dir).matches)
+
+
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.training_features(_t(spark, data_dir).matches)
 

@@ -98,6 +98,28 @@ def _prior_pair_rate(labelled: DataFrame, bucket_width: int | None) -> DataFrame
     return exclusive_running_totals(pairs, ["team_lo", "team_hi"], ["id"], ["lo_won", "met"], bucket_width=bucket_width)
 
 
+def prior_h2h_win_rate(matches: DataFrame, cold_start: float = 0.0, bucket_width: int | None = None) -> DataFrame:
+    """Per decided match: its pair's earlier meetings and the first-named team's wins.
+
+    team_lo is the pair's name first in code-point order. prior_lo_win_rate
+    is `cold_start` before any meeting; h2h_win_rate is that rate from
+    team1's side (1 minus it when team1 is team_hi), unrounded.
+    """
+    labelled = labelled_matches(matches)
+    prior = _prior_pair_rate(labelled, bucket_width)
+    rate = F.coalesce(ratio("prior_lo_won", "prior_met"), F.lit(float(cold_start)))
+    return prior.select(
+        "id",
+        "team1",
+        "team_lo",
+        "team_hi",
+        F.col("prior_met").alias("prior_meetings"),
+        F.col("prior_lo_won").alias("prior_lo_wins"),
+        rate.alias("prior_lo_win_rate"),
+        F.when(F.col("team1") == F.col("team_lo"), rate).otherwise(1.0 - rate).alias("h2h_win_rate"),
+    )
+
+
 def training_features(matches: DataFrame, cold_start: float = 0.0, bucket_width: int | None = None,
                       rounding: int | None = 3) -> DataFrame:
     """Seven point-in-time features and the label of every decided match.
@@ -114,13 +136,11 @@ def training_features(matches: DataFrame, cold_start: float = 0.0, bucket_width:
         F.max(F.when(F.col("side") == 2, F.col("prior_win_rate"))).alias("_t2"),
         F.max(F.when(F.col("side") == 2, F.col("prior_played"))).alias("_t2n"),
     )
-    pair = _prior_pair_rate(labelled, bucket_width).select(
-        "id", "team_lo", F.coalesce(ratio("prior_lo_won", "prior_met"), F.lit(float(cold_start))).alias("_lo_rate")
-    )
+    pair = prior_h2h_win_rate(matches, cold_start, bucket_width).select("id", F.col("h2h_win_rate").alias("_h2h"))
     joined = labelled.join(rates, "id").join(pair, "id")
     t1 = F.when(F.col("_t1n") > 0, F.col("_t1")).otherwise(F.lit(float(cold_start)))
     t2 = F.when(F.col("_t2n") > 0, F.col("_t2")).otherwise(F.lit(float(cold_start)))
-    h2h = F.when(F.col("team1") == F.col("team_lo"), F.col("_lo_rate")).otherwise(1.0 - F.col("_lo_rate"))
+    h2h = F.col("_h2h")
 
     def r(c):
         return rnd(c, rounding) + F.lit(0.0) if rounding is not None else c
@@ -256,7 +276,21 @@ SELECT team_lo, team_hi, COUNT(*) AS meetings, SUM(lo_won)::BIGINT AS lo_wins,
        SUM(lo_won)::DOUBLE / COUNT(*) AS lo_win_rate FROM p GROUP BY 1, 2
 """
 
+PRIOR_H2H_WIN_RATE_SQL = f"""
+WITH {_LABELLED_SQL},
+pr AS (SELECT id, team1, least(team1, team2) AS team_lo, greatest(team1, team2) AS team_hi,
+              CASE WHEN (label = 1) = (team1 = least(team1, team2)) THEN 1 ELSE 0 END AS lo_won FROM labelled),
+pw AS (SELECT *, COUNT(*) OVER q AS n, COALESCE(SUM(lo_won) OVER q, 0) AS k FROM pr
+       WINDOW q AS (PARTITION BY team_lo, team_hi ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT id, team1, team_lo, team_hi, n AS prior_meetings, k::BIGINT AS prior_lo_wins,
+       CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END AS prior_lo_win_rate,
+       CASE WHEN team1 = team_lo THEN (CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END)
+            ELSE 1 - (CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END) END AS h2h_win_rate
+FROM pw
+"""
+
 REFERENCE_SQL = {
+    "prior_h2h_win_rate": PRIOR_H2H_WIN_RATE_SQL,
     "prior_team_win_rate": PRIOR_TEAM_WIN_RATE_SQL,
     "training_features": TRAINING_FEATURES_SQL,
     "team_win_rates": TEAM_WIN_RATES_SQL,
