@@ -40,8 +40,16 @@ def filter_matches(matches: DataFrame, lo: int | None = None, hi: int | None = N
     return filter_teams(filter_seasons(matches, lo, hi), teams)
 
 
-def filter_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Balls of the given matches, each stored row once (a semi join)."""
+def filter_deliveries(deliveries: DataFrame, matches: DataFrame, lo: int | None = None,
+                      hi: int | None = None) -> DataFrame:
+    """Balls of the given matches, each stored row once (a semi join).
+
+    When the balls carry their season (the stored, season-partitioned
+    layout) and a season range is given, the range is also applied to the
+    balls directly, so the scan skips whole season folders before the join.
+    """
+    if "season" in deliveries.columns and (lo is not None or hi is not None):
+        deliveries = filter_seasons(deliveries, lo, hi)
     ids = matches.select(F.col("id").alias("match_id"))
     return deliveries.join(ids, "match_id", "left_semi")
 

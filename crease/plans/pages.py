@@ -32,7 +32,7 @@ class Selection:
 
 def selected(matches: DataFrame, deliveries: DataFrame, sel: Selection) -> tuple[DataFrame, DataFrame]:
     m = filter_matches(matches, sel.lo, sel.hi, list(sel.teams))
-    return m, filter_deliveries(deliveries, m)
+    return m, filter_deliveries(deliveries, m, sel.lo, sel.hi)
 
 
 def overview_page(matches: DataFrame, deliveries: DataFrame, sel: Selection) -> dict[str, DataFrame]:

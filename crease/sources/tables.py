@@ -79,6 +79,28 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
                    ["line_id", "file_name", "line_no", "line", "uploaded_at"], "csv_uploads")
 
 
+class StoredTables:
+    """The cleaned tables written by `clean_and_store_tables`.
+
+    `deliveries` carries each ball's season and is laid out in season
+    folders, so season filters on it prune whole folders at the scan.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self.spark = spark
+        self.store_dir = store_dir.rstrip("/")
+
+    @property
+    def matches(self) -> DataFrame:
+        return read_matches(self.spark, f"{self.store_dir}/matches")
+
+    @property
+    def deliveries(self) -> DataFrame:
+        schema = T.StructType(DELIVERY_FEED_SCHEMA.fields + [T.StructField("season", T.IntegerType())])
+        df = self.spark.read.parquet(f"{self.store_dir}/deliveries")
+        return conform(df, schema, DELIVERY_REQUIRED + ["season"], "deliveries")
+
+
 class Tables:
     """Lazy handles on the tables of one data folder (`<dir>/<name>.parquet`)."""
 

@@ -127,9 +127,22 @@ def test_store_refuses_to_overwrite(spark, sf001, tmp_path):
     assert stored.count() == t.deliveries.count()
     with pytest.raises(Exception):
         ingest.clean_and_store_tables(spark, t.matches, t.deliveries, out)
-    # Season pruning: a season filter reads only that season's folder.
-    plan = stored.where(F.col("season") == 2010)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(season" in plan
+    # Season pruning: the page filters read only the selected season folders,
+    # and give the same balls as the raw tables.
+    import contextlib
+    import io
+
+    from crease.operators.filters import filter_deliveries, filter_matches
+    from crease.sources.tables import StoredTables
+
+    s = StoredTables(spark, out)
+    picked = filter_deliveries(s.deliveries, filter_matches(s.matches, 2010, 2012), 2010, 2012)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        picked.explain("formatted")
+    assert "PartitionFilters: [isnotnull(season" in buf.getvalue()
+    raw = filter_deliveries(t.deliveries, filter_matches(t.matches, 2010, 2012))
+    assert picked.count() == raw.count()
 
 
 def test_csv_export_round_trips(spark, sf001, tmp_path):
