@@ -1,8 +1,9 @@
 """Apply uploaded match files to the match table as they arrive.
 
 Each micro-batch of upload lines is parsed (headers of files seen in earlier
-batches are kept, so a file split across batches still parses), and its
-rows are appended to an upload log under `<state>/log/batch_id=<n>`;
+batches are kept, so a file split across batches still parses; lines that
+arrive before their header wait under `<state>/pending` until it comes), and
+its rows are appended to an upload log under `<state>/log/batch_id=<n>`;
 malformed lines go to `<state>/quarantine/batch_id=<n>`. Re-running a batch
 after a failure overwrites its own folders, so a restart neither skips nor
 reapplies a file.
@@ -41,16 +42,25 @@ def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkp
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # Headers of earlier batches, for files whose lines continue here.
         known = _read_or_empty(spark, f"{state_dir}/headers", UPLOAD_SCHEMA).drop("batch_id")
-        files = batch.select("file_name").distinct()
-        earlier = known.join(files, "file_name", "left_semi")
-        lines = batch.unionByName(earlier).dropDuplicates(["line_id"])
+        earlier = known.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        # Lines that came before their header wait in `pending` until the
+        # header arrives; they are parsed once, in the batch that brings it.
+        headers_now = batch.where(F.col("line_no") == 1).select("file_name")
+        pending = _read_or_empty(spark, f"{state_dir}/pending", UPLOAD_SCHEMA).drop("batch_id")
+        released = pending.join(headers_now, "file_name", "left_semi")
+        lines = batch.unionByName(earlier).unionByName(released).dropDuplicates(["line_id"])
         rows, rejects = parsed_match_uploads(lines)
+        waiting = F.col("reason") == F.lit("no header line")
         batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{state_dir}/headers/batch_id={batch_id}")
         rows.select(*MATCH_COLUMNS, "line_id", "uploaded_at").write.mode("overwrite").parquet(
             f"{state_dir}/log/batch_id={batch_id}"
         )
-        rejects.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        rejects.where(waiting).select(*UPLOAD_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{state_dir}/pending/batch_id={batch_id}"
+        )
+        rejects.where(~waiting).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -86,6 +86,24 @@ def test_feed_appends_every_row_once_across_restarts(spark, sf001, feed_pieces,
     assert rows_of_spark(got.select(*names)) == expected
 
 
+def test_lines_before_their_header_wait_for_it(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    matches_lines = t.uploads.where(F.col("file_name").contains("/matches-"))
+    source = str(tmp_path / "uploads")
+    state = str(tmp_path / "state")
+    check = str(tmp_path / "checkpoint")
+    # Every match file's data lines arrive one batch before its header.
+    matches_lines.where(F.col("line_no") > 1).coalesce(1).write.parquet(f"{source}/a-data")
+    upserts.start_match_upserts(spark, f"{source}/*", state, check, max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(f"{state}/pending").count() > 0
+    matches_lines.where(F.col("line_no") == 1).coalesce(1).write.parquet(f"{source}/b-headers")
+    upserts.start_match_upserts(spark, f"{source}/*", state, check, max_files_per_trigger=1).awaitTermination()
+    streamed = upserts.current_match_table(spark, t.matches, state)
+    rows, rejects = ingest.parsed_match_uploads(t.uploads)
+    assert rows_of_spark(streamed) == rows_of_spark(ingest.merge_match_uploads(t.matches, rows))
+    assert spark.read.parquet(f"{state}/quarantine").count() == rejects.count()
+
+
 def test_match_upserts_apply_files_in_any_order(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     files = sorted(r.file_name for r in t.uploads.select("file_name").distinct().collect())
