@@ -63,7 +63,7 @@ def batter_match_lines(deliveries: DataFrame, extra_keys: list[str] | None = Non
     )
 
 
-def _career(lines: DataFrame, keys: list[str]) -> DataFrame:
+def career_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
     played = F.col("faced") > 0
     return lines.groupBy(*keys).agg(
         sum_long(F.when(played, F.col("runs"))).alias("runs"),
@@ -101,7 +101,7 @@ def batting_scorecard(deliveries: DataFrame, min_innings: int = 5) -> DataFrame:
     super-over match count once). Dismissals count rows naming the player as
     dismissed, whoever was on strike; someone out without facing has no row.
     """
-    career = _career(batter_match_lines(deliveries), [PLAYER])
+    career = career_totals(batter_match_lines(deliveries), [PLAYER])
     return with_batting_ratios(
         career.where(F.col("innings") >= F.greatest(F.lit(min_innings), F.lit(1)))
     ).select(*SCORECARD_COLUMNS)
@@ -117,7 +117,7 @@ def batting_scorecard_by_season(deliveries: DataFrame, matches: DataFrame) -> Da
     lines = batter_match_lines(deliveries)
     seasons = match_seasons(matches).withColumnRenamed("id", "match_id")
     joined = lines.join(seasons, "match_id", "inner")
-    per_season = _career(joined, ["season", PLAYER]).where(F.col("innings") > 0)
+    per_season = career_totals(joined, ["season", PLAYER]).where(F.col("innings") > 0)
     return with_batting_ratios(per_season).select(
         "season", PLAYER, "runs", "balls_faced", "innings", "dismissals", "strike_rate", "average"
     )

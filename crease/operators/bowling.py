@@ -39,7 +39,7 @@ def bowler_match_lines(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _career(lines: DataFrame) -> DataFrame:
+def career_totals(lines: DataFrame) -> DataFrame:
     best = F.max(
         F.when(
             F.col("wickets") > 0,
@@ -59,7 +59,7 @@ def _career(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_ratios(df: DataFrame) -> DataFrame:
+def with_bowling_ratios(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "overs": decimal_overs("legal_balls"),
@@ -90,7 +90,7 @@ def bowling_scorecard(deliveries: DataFrame, min_overs: float = 10) -> DataFrame
     conceded include byes, leg byes and penalties. Economy divides by the
     rounded overs; the average is +Infinity without a wicket.
     """
-    card = _with_ratios(_career(bowler_match_lines(deliveries)))
+    card = with_bowling_ratios(career_totals(bowler_match_lines(deliveries)))
     return card.where(F.col("overs") >= F.lit(float(min_overs))).select(
         PLAYER,
         "overs",
