@@ -39,49 +39,58 @@ def trailing_window(df: DataFrame, keys: list[str], order_col: str, value_col: s
 
     Adds `window_avg` (double) and `n_in_window` (long) to every row of df,
     ordering each key's rows by `order_col`.
+
+    Rows are ranked inside their (key, range). The last size-1 rows of each
+    range form a small carry table; a row near the start of its range adds
+    the last few carried rows of the ranges before it to its own in-range
+    window. The carry table joins the ranked rows on (key, range), which they
+    are already partitioned by, so only the small side moves.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
     back = size - 1
-    b = df.withColumn(BUCKET, _bucket(order_col, bucket_width))
-    item = F.struct(F.col(order_col).alias("t"), F.col(value_col).alias("v"))
-    in_range = Window.partitionBy(*keys, BUCKET).orderBy(F.col(order_col).desc())
-    if back > 0:
-        # Last `back` rows of each (key, range): at most `back` rows per group.
-        tails = (
-            b.withColumn("_rn", F.row_number().over(in_range))
-            .where(F.col("_rn") <= back)
-            .groupBy(*keys, BUCKET)
-            .agg(F.collect_list(item).alias("_tail"))
-        )
-        # Rows carried into a range: the last `back` rows of the ranges
-        # before it. Each earlier non-empty range gives at least one row,
-        # so the `back` ranges before suffice.
-        earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-back, -1)
-        gathered = F.array_sort(F.flatten(F.collect_list("_tail").over(earlier)))
-        carry = tails.select(
-            *keys,
-            BUCKET,
-            F.slice(gathered, F.greatest(F.size(gathered) - F.lit(back - 1), F.lit(1)), F.lit(back)).alias("_carry"),
-        )
-        carried = carry.select(*keys, BUCKET, F.inline("_carry")).select(
-            *keys, BUCKET, F.col("t").alias(order_col), F.col("v").alias(value_col), F.lit(True).alias("_carried")
-        )
-        own = b.select(*keys, BUCKET, order_col, value_col, F.lit(False).alias("_carried"))
-        stacked = own.unionByName(carried)
-    else:
-        stacked = b.select(*keys, BUCKET, order_col, value_col, F.lit(False).alias("_carried"))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(-back, 0)
-    rolled = stacked.withColumns(
+    own_frame = Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(-back, 0)
+    ranked = df.withColumn(BUCKET, _bucket(order_col, bucket_width)).withColumns(
+        {
+            "_pos": F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(order_col)),
+            "_n": F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET)),
+            "_own_sum": F.sum(F.col(value_col).cast("double")).over(own_frame),
+            "_own_cnt": F.count(F.col(value_col)).over(own_frame),
+        }
+    )
+    if back == 0:
+        out = ranked.withColumns({"window_avg": F.col("_own_sum") / F.col("_own_cnt"), "n_in_window": F.col("_own_cnt")})
+        return out.drop(BUCKET, "_pos", "_n", "_own_sum", "_own_cnt")
+    item = F.struct(F.col(order_col).alias("t"), F.col(value_col).cast("double").alias("v"))
+    # Last `back` rows of each (key, range), as one small array per range.
+    tails = (
+        ranked.where(F.col("_pos") > F.col("_n") - F.lit(back))
+        .groupBy(*keys, BUCKET)
+        .agg(F.collect_list(item).alias("_tail"))
+    )
+    # Rows carried into a range: the last `back` rows of the ranges before
+    # it. Each earlier range holds at least one row, so `back` ranges suffice.
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-back, -1)
+    gathered = F.array_sort(F.flatten(F.collect_list("_tail").over(earlier)))
+    carry = tails.select(
+        *keys, BUCKET,
+        F.slice(gathered, F.greatest(F.size(gathered) - F.lit(back - 1), F.lit(1)), F.lit(back)).alias("_carry"),
+    )
+    joined = ranked.join(carry, [*keys, BUCKET], "left")
+    # A row at position p takes the last (back - p + 1) carried rows, if any.
+    carried = F.coalesce(F.col("_carry"), F.array())
+    need = F.greatest(F.lit(back + 1) - F.col("_pos"), F.lit(0))
+    take = F.least(need, F.size(carried))
+    used = F.slice(carried, F.greatest(F.size(carried) - take + 1, F.lit(1)), take)
+    carry_sum = F.aggregate(used, F.lit(0.0), lambda acc, x: acc + x["v"])
+    count = F.col("_own_cnt") + F.size(used)
+    out = joined.withColumns(
         {
-            "window_avg": F.avg(F.col(value_col).cast("double")).over(w),
-            "n_in_window": F.count(F.lit(1)).over(w),
+            "window_avg": (F.col("_own_sum") + carry_sum) / count,
+            "n_in_window": count.cast("long"),
         }
-    ).where(~F.col("_carried"))
-    others = [c for c in df.columns if c not in set(keys) | {order_col, value_col}]
-    if others:
-        rolled = rolled.join(df.select(*keys, order_col, *others), [*keys, order_col])
-    return rolled.drop(BUCKET, "_carried")
+    )
+    return out.drop(BUCKET, "_pos", "_n", "_own_sum", "_own_cnt", "_carry")
 
 
 def exclusive_running_totals(df: DataFrame, keys: list[str], order_cols: list[str], values: list[str],
