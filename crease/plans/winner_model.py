@@ -18,6 +18,7 @@ bulk, one row per fixture.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -43,6 +44,10 @@ from crease.functions.expr import rnd
 from crease.session import shared_dir
 
 
+# Training rows per partition of the fit's input.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """Gradient-boosted tree settings; the defaults are the production model."""
@@ -93,10 +98,15 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
         return spark.read.parquet(f"{path}/summary")
     features = training_features(matches)
     split = stratified_split(features.select("id", "label"), settings.test_share, settings.seed)
-    rows = features.join(split.select("id", "is_test"), "id")
-    # Cut the lineage once: both the fit and the evaluation reuse these rows,
-    # and the fit iterates over them many times.
-    rows = rows.checkpoint(eager=True)
+    rows = features.join(split.select("id", "is_test"), "id").checkpoint(eager=True)
+    # Row subsampling is seeded per partition, so the fit is reproducible
+    # only if each partition holds the same rows in the same order on every
+    # run. Lay the rows out by a hash of the id into a number of partitions
+    # that depends on the data size (not on session settings), sort each by
+    # id, and cut the lineage there: the fit iterates over these rows many
+    # times, and the evaluation reuses them.
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_TRAINING_PARTITION))
+    rows = rows.repartition(parts, "id").sortWithinPartitions("id").checkpoint(eager=True)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
     model = _estimator(settings).fit(train)
@@ -104,7 +114,7 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
     model.write().overwrite().save(f"{path}/model") if overwrite else model.save(f"{path}/model")
     team_win_rates(matches).write.mode(mode).parquet(f"{path}/team_rates")
     h2h_win_rates(matches).write.mode(mode).parquet(f"{path}/pair_rates")
-    team_win_rates(matches).select("team").write.mode(mode).parquet(f"{path}/teams")
+    spark.read.parquet(f"{path}/team_rates").select("team").write.mode(mode).parquet(f"{path}/teams")
     scored = model.transform(test)
     counts = rows.agg(
         F.count_if(~F.col("is_test")).alias("train_rows"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from conftest import data_root, rows_of_spark
 from crease.operators import history
 from crease.plans import winner_model
 from crease.sources.tables import Tables
@@ -83,8 +83,24 @@ def test_bands_follow_probabilities(spark, trained):
         assert r.band == ("low" if r.win_pct <= 40.0 else "high" if r.win_pct >= 60.0 else "even")
 
 
-def test_accuracy_beats_the_majority_share(spark, sf001, tmp_path):
+def test_training_is_reproducible(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
+    a = winner_model.train_match_winner_model(spark, t.matches, str(tmp_path / "a"), SMALL)
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        b = winner_model.train_match_winner_model(spark, t.matches, str(tmp_path / "b"), SMALL)
+        assert a.first() == b.first()
+        assert rows_of_spark(winner_model.score_fixtures(spark, t.fixtures, str(tmp_path / "a"))) == rows_of_spark(
+            winner_model.score_fixtures(spark, t.fixtures, str(tmp_path / "b"))
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_accuracy_beats_the_majority_share(spark, tmp_path):
+    # A hold-out of a few dozen matches (sf0.01) is too small for this law;
+    # sf0.1 holds out several hundred.
+    t = Tables(spark, f"{data_root()}/sf0.1")
     summary = winner_model.train_match_winner_model(spark, t.matches, str(tmp_path / "full")).first()
     labelled = history.labelled_matches(t.matches).select("id", "label")
     held = history.stratified_split(labelled).where("is_test")
