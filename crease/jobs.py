@@ -18,7 +18,7 @@ from crease.operators import batting, bowling, filters, history, overview, quali
 from crease.plans import ingest, winner_model
 from crease.session import fresh_dir, shared_dir
 from crease.streaming import feed, upserts
-from crease.sources.tables import Tables
+from crease.sources.tables import Tables, table_path
 
 # Default selections of the dashboard's global filters.
 FOCUS_TEAMS = ["Velmora Tuskers"]
@@ -299,7 +299,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams -------------------------------------------------------------------
 
 def _feed_source(data_dir: str) -> str:
-    return feed.single_file_glob(_t(None, data_dir).path("deliveries"))
+    return feed.single_file_glob(table_path(data_dir, "deliveries"))
 
 
 def stream_delivery_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,6 @@ def _broken(equal: Column) -> Column:
     return ~F.coalesce(equal, F.lit(False))
 
 
-def _row_key(columns: list[str]) -> Column:
-    """A null-safe key over whole rows (NULL equals NULL)."""
-    return F.struct(*[F.col(f"`{c}`") for c in columns])
-
-
 def flag_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Every ball-by-ball row with one boolean column per rule."""
     ids = matches.where(F.col("id").isNotNull()).select(F.col("id").alias("_known")).distinct()

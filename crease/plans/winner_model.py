@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -35,7 +35,6 @@ from crease.operators.history import (
     FIRST_SEASON,
     SEASON_SPAN,
     h2h_win_rates,
-    labelled_matches,
     stratified_split,
     team_win_rates,
     training_features,
@@ -216,10 +215,4 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(F.try_element_at(labels, F.col("feature")), F.col("feature")).alias("label"),
         "importance",
     )
-    from pyspark.sql import Window
-
     return ranked.withColumn("rank", F.row_number().over(Window.orderBy("importance", "feature")))
-
-
-def decided_count(matches: DataFrame) -> DataFrame:
-    return labelled_matches(matches).agg(F.count(F.lit(1)).alias("decided"))

@@ -12,7 +12,6 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of_spark
 from crease.plans import ingest

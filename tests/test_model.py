@@ -8,7 +8,6 @@ settings (200 trees).
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of_spark
 from crease.operators import history

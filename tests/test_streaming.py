@@ -101,7 +101,7 @@ def test_lines_before_their_header_wait_for_it(spark, sf001, tmp_path):
     streamed = upserts.current_match_table(spark, t.matches, state)
     rows, rejects = ingest.parsed_match_uploads(t.uploads)
     assert rows_of_spark(streamed) == rows_of_spark(ingest.merge_match_uploads(t.matches, rows))
-    assert spark.read.parquet(f"{state}/quarantine").count() == rejects.count()
+    assert upserts.quarantined_lines(spark, state).count() == rejects.count()
 
 
 def test_match_upserts_apply_files_in_any_order(spark, sf001, tmp_path):
