@@ -40,15 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     as its checkpoint folder; a cluster session without it is an error, since
     a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except Exception as e:  # a remote (Connect) session has no local context
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach") from e
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="crease-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="crease-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
