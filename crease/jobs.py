@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, filters, history, overview, quality, teams
+from crease.operators import batting, bowling, filters, history, matchups, overview, quality, teams
 from crease.plans import ingest, winner_model
 from crease.session import fresh_dir, shared_dir
 from crease.sources.tables import Tables, table_path
@@ -399,6 +399,22 @@ def run_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.run_rate_grid(_t(spark, data_dir).deliveries)
 
 
+def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, balls and dismissals of every batter against every bowler."""
+    return matchups.batter_vs_bowler(_t(spark, data_dir).deliveries)
+
+
+def innings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and wickets per over of every innings, with running totals."""
+    return matchups.innings_progression(_t(spark, data_dir).deliveries)
+
+
+def season_phase_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balls, runs and runs per ball per season and innings phase."""
+    t = _t(spark, data_dir)
+    return matchups.season_phase_run_rates(t.deliveries, t.matches)
+
+
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ball-by-ball rows that break a rule, with the rules they break."""
     t = _t(spark, data_dir)
