@@ -415,6 +415,11 @@ def season_phase_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.season_phase_run_rates(t.deliveries, t.matches)
 
 
+def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and balls added by each pair of batters together in every innings."""
+    return matchups.partnerships(_t(spark, data_dir).deliveries)
+
+
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ball-by-ball rows that break a rule, with the rules they break."""
     t = _t(spark, data_dir)

@@ -70,9 +70,39 @@ def season_phase_run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFra
     return agg.withColumn("runs_per_ball", rnd(ratio("runs", "balls"), 3))
 
 
+def partnerships(deliveries: DataFrame) -> DataFrame:
+    """Runs and balls added by each pair of batters together in every innings.
+
+    The pair is the striker and non-striker, unordered (batter_a first in
+    code-point order). runs counts every run scored while they batted
+    together, extras included; balls counts deliveries other than wides;
+    ended_by_wicket is true when a ball of theirs dismissed someone.
+    """
+    d = deliveries.where(F.col("batsman").isNotNull() & F.col("non_striker").isNotNull())
+    return (
+        d.groupBy(
+            "match_id", "inning",
+            F.least("batsman", "non_striker").alias("batter_a"),
+            F.greatest("batsman", "non_striker").alias("batter_b"),
+        )
+        .agg(
+            sum_long("total_runs").alias("runs"),
+            count_when(F.col("wide_runs") == 0).alias("balls"),
+            F.max(non_empty("player_dismissed")).alias("ended_by_wicket"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect), stating each result independently of the
 # Spark plans above.
 
+PARTNERSHIPS_SQL = """
+SELECT match_id, inning, least(batsman, non_striker) AS batter_a, greatest(batsman, non_striker) AS batter_b,
+       COALESCE(SUM(total_runs), 0)::BIGINT AS runs, COUNT(*) FILTER (WHERE wide_runs = 0) AS balls,
+       bool_or(player_dismissed IS NOT NULL AND player_dismissed <> '') AS ended_by_wicket
+FROM deliveries WHERE batsman IS NOT NULL AND non_striker IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 BATTER_VS_BOWLER_SQL = """
 SELECT batsman, bowler, COALESCE(SUM(batsman_runs), 0)::BIGINT AS runs,
        COUNT(*) FILTER (WHERE wide_runs = 0) AS balls_faced,
@@ -111,4 +141,5 @@ REFERENCE_SQL = {
     "batter_vs_bowler": BATTER_VS_BOWLER_SQL,
     "innings_progression": INNINGS_PROGRESSION_SQL,
     "season_phase_run_rates": SEASON_PHASE_RUN_RATES_SQL,
+    "partnerships": PARTNERSHIPS_SQL,
 }
