@@ -30,10 +30,9 @@ def _with_season(lines: DataFrame, matches: DataFrame) -> DataFrame:
     return lines.join(seasons, "match_id", "left")
 
 
-def write_player_match_lines(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, out_dir: str,
-                             overwrite: bool = False) -> None:
-    """Write the batting and bowling summary tables under out_dir."""
-    mode = "overwrite" if overwrite else "errorifexists"
+def write_player_match_lines(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, out_dir: str) -> None:
+    """Write the batting and bowling summary tables under out_dir (which must be new)."""
+    mode = "errorifexists"
     bat = _with_season(batting.batter_match_lines(deliveries), matches)
     bowl = _with_season(bowling.bowler_match_lines(deliveries), matches)
     for name, df in (("batting", bat), ("bowling", bowl)):

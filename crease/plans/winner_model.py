@@ -2,14 +2,15 @@
 
 Training uses point-in-time features of decided matches (see
 `crease.operators.history`), holds out an exact stratified fifth, and fits
-gradient-boosted trees with Spark MLlib. The saved model folder holds:
+gradient-boosted trees with Spark MLlib. Each fit is saved into its own
+attempt folder under the model path and then committed (see
+`crease.plans.attempts`); readers use the committed fit. A fit holds:
 
     model/        the fitted PipelineModel (assembler + trees)
     team_rates/   whole-history win rate per team (scoring lookup)
     pair_rates/   whole-history head-to-head rate per pair (scoring lookup)
     teams/        every team seen in decided matches
-    summary/      train_rows, test_rows, accuracy_pct; written last, so its
-                  presence marks a complete model
+    summary/      train_rows, test_rows, accuracy_pct
 
 Scoring joins upcoming fixtures to the two lookups (small tables; Spark's
 size-checked broadcast takes them when they fit) and applies the model in
@@ -27,7 +28,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from crease.operators.history import (
     FEATURE_LABELS,
@@ -40,6 +40,7 @@ from crease.operators.history import (
     training_features,
 )
 from crease.functions.expr import rnd
+from crease.plans import attempts
 from crease.session import shared_dir
 
 
@@ -61,12 +62,22 @@ class TreeSettings:
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete saved model is at `path` (its summary exists)."""
-    try:
-        spark.read.parquet(f"{path}/summary").schema
-        return True
-    except AnalysisException:
-        return False
+    """True when a committed fit is saved at `path`."""
+    return attempts.committed(spark, path) is not None
+
+
+def saved_fit(spark: SparkSession, path: str) -> str:
+    """The folder of the committed fit at `path`."""
+    fit = attempts.latest_committed_path(spark, path, "fit")
+    if fit is None:
+        raise FileNotFoundError(f"no trained winner model at {path}")
+    return fit
+
+
+def saved_lookups(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(team rates, pair rates) saved with the committed fit."""
+    fit = saved_fit(spark, path)
+    return spark.read.parquet(f"{fit}/team_rates"), spark.read.parquet(f"{fit}/pair_rates")
 
 
 def _estimator(settings: TreeSettings) -> Pipeline:
@@ -85,7 +96,7 @@ def _estimator(settings: TreeSettings) -> Pipeline:
 
 
 def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
-                             settings: TreeSettings | None = None, overwrite: bool = False) -> DataFrame:
+                             settings: TreeSettings | None = None) -> DataFrame:
     """Fit and save the winner model at `path`, or reuse the one already there.
 
     Returns one row: train_rows, test_rows, accuracy_pct (hold-out accuracy
@@ -93,8 +104,8 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
     """
     settings = settings or TreeSettings()
     shared_dir(spark)  # checkpoints of the fit go to the shared folder
-    if model_exists(spark, path) and not overwrite:
-        return spark.read.parquet(f"{path}/summary")
+    if model_exists(spark, path):
+        return spark.read.parquet(f"{saved_fit(spark, path)}/summary")
     features = training_features(matches)
     split = stratified_split(features.select("id", "label"), settings.test_share, settings.seed)
     rows = features.join(split.select("id", "is_test"), "id").checkpoint(eager=True)
@@ -109,11 +120,12 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
     model = _estimator(settings).fit(train)
-    mode = "overwrite" if overwrite else "errorifexists"
-    model.write().overwrite().save(f"{path}/model") if overwrite else model.save(f"{path}/model")
-    team_win_rates(matches).write.mode(mode).parquet(f"{path}/team_rates")
-    h2h_win_rates(matches).write.mode(mode).parquet(f"{path}/pair_rates")
-    spark.read.parquet(f"{path}/team_rates").select("team").write.mode(mode).parquet(f"{path}/teams")
+    attempt = attempts.new_attempt()
+    fit = attempts.attempt_path(path, "fit", 1, attempt)
+    model.save(f"{fit}/model")
+    team_win_rates(matches).write.parquet(f"{fit}/team_rates")
+    h2h_win_rates(matches).write.parquet(f"{fit}/pair_rates")
+    spark.read.parquet(f"{fit}/team_rates").select("team").write.parquet(f"{fit}/teams")
     scored = model.transform(test)
     counts = rows.agg(
         F.count_if(~F.col("is_test")).alias("train_rows"),
@@ -127,12 +139,14 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
         counts.select("test_rows").scalar().alias("test_rows"),
         accuracy.select("accuracy_pct").scalar().alias("accuracy_pct"),
     )
-    summary.coalesce(1).write.mode(mode).parquet(f"{path}/summary")
-    return spark.read.parquet(f"{path}/summary")
+    summary.coalesce(1).write.parquet(f"{fit}/summary")
+    attempts.commit(spark, path, 1, attempt)
+    return spark.read.parquet(f"{saved_fit(spark, path)}/summary")
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The committed fitted pipeline saved at `path`."""
+    return PipelineModel.load(f"{saved_fit(spark, path)}/model")
 
 
 def scoring_features(fixtures: DataFrame, team_rates: DataFrame, pair_rates: DataFrame,
@@ -170,10 +184,9 @@ def scoring_features(fixtures: DataFrame, team_rates: DataFrame, pair_rates: Dat
 
 def score_fixtures(spark: SparkSession, fixtures: DataFrame, path: str) -> DataFrame:
     """Each fixture's features and each side's win probability in percent."""
-    model = load_model(path)
-    feats = scoring_features(
-        fixtures, spark.read.parquet(f"{path}/team_rates"), spark.read.parquet(f"{path}/pair_rates")
-    )
+    model = load_model(spark, path)
+    team_rates, pair_rates = saved_lookups(spark, path)
+    feats = scoring_features(fixtures, team_rates, pair_rates)
     scored = model.transform(feats).withColumn("_p", vector_to_array("probability"))
     return scored.select(
         "fixture_id", "team1", "team2", *FEATURES,
@@ -204,7 +217,7 @@ def win_probability_bands(scored: DataFrame, low: float = 40.0, high: float = 60
 
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     """Relative importance of each feature, with display labels, smallest first."""
-    model = load_model(path)
+    model = load_model(spark, path)
     trees = model.stages[-1]
     names = model.stages[0].getInputCols()
     weights = trees.featureImportances.toArray().tolist()

@@ -8,12 +8,13 @@ arrive weeks after their match). State therefore holds only the rows of the
 last `replay_window` of processing time, and no row is ever dropped as late.
 
 Running totals: each micro-batch's deduplicated rows are reduced to partial
-aggregates that `foreachBatch` writes under `<state>/batch_id=<n>`,
-overwriting that folder if a batch is re-run after a failure. The current
-totals are the fold of all partials. This is exactly-once (the checkpoint
-replays the same batch, which rewrites the same folder), it keeps distinct
-counts exact (partials keep the (player, match) grain), and the fold reads
-partials, far fewer rows than the feed.
+aggregates that `foreachBatch` writes into a fresh attempt folder for that
+batch, then commits (see `crease.plans.attempts`). The current totals are
+the fold of the committed partials, one attempt per batch. This is
+exactly-once (a batch re-run after a failure writes a new attempt, and only
+one attempt per batch is read), it keeps distinct counts exact (partials
+keep the (player, match) grain), and the fold reads partials, far fewer rows
+than the feed.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from crease.functions.expr import count_when, cricket_overs, is_bowler_wicket, is_legal, non_empty, sum_long
 from crease.operators.cleaning import clean_deliveries, match_seasons
+from crease.plans import attempts
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
 from crease.session import shared_dir
 
@@ -65,14 +66,6 @@ def without_replays(stream: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDO
     )
 
 
-def read_partials(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
-    """All partial aggregates written so far (empty before the first batch)."""
-    try:
-        return spark.read.parquet(state_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 @dataclass(frozen=True)
 class RunningTotal:
     """A total kept from a stream: per-batch partials and their fold."""
@@ -87,7 +80,9 @@ def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str,
     """Start keeping `total` over `stream`; partials go to state_dir."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        total.partial(batch).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        attempt = attempts.new_attempt()
+        total.partial(batch).write.parquet(attempts.attempt_path(state_dir, "partials", batch_id, attempt))
+        attempts.commit(batch.sparkSession, state_dir, batch_id, attempt)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -98,7 +93,8 @@ def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str,
 
 
 def read_running_total(spark: SparkSession, total: RunningTotal, state_dir: str) -> DataFrame:
-    return total.fold(read_partials(spark, state_dir, total.partial_schema).drop("batch_id"))
+    """The current totals: the fold of every committed batch's partials."""
+    return total.fold(attempts.read_committed(spark, state_dir, "partials", total.partial_schema))
 
 
 # Live innings score -------------------------------------------------------------
@@ -196,10 +192,10 @@ def keep_running_total(spark: SparkSession, source: str, total: RunningTotal, wo
     work_dir resumes where the last run stopped and counts nothing twice.
     """
     stream = without_replays(read_delivery_stream(spark, source, max_files_per_trigger), replay_window)
-    query = start_running_total(stream, total, f"{work_dir}/partials", f"{work_dir}/checkpoint", available_now)
+    query = start_running_total(stream, total, f"{work_dir}/state", f"{work_dir}/checkpoint", available_now)
     if available_now:
         query.awaitTermination()
-    return read_running_total(spark, total, f"{work_dir}/partials")
+    return read_running_total(spark, total, f"{work_dir}/state")
 
 
 # Feed into season partitions ------------------------------------------------------

@@ -2,16 +2,16 @@
 
 Each micro-batch of upload lines is parsed (headers of files seen in earlier
 batches are kept, so a file split across batches still parses; lines that
-arrive before their header wait under `<state>/pending` until it comes), and
-its rows are appended to an upload log under `<state>/log/batch_id=<n>`;
-malformed lines go to `<state>/quarantine/batch_id=<n>`. Re-running a batch
-after a failure overwrites its own folders, so a restart neither skips nor
-reapplies a file.
-
-The current match table is the stored table merged with the whole log: an
-id takes its latest uploaded row by (uploaded_at, line_id), whatever order
-the files were processed in. The log only grows by committed folders, so the
-table is readable between batches.
+arrive before their header wait until it comes). The batch's outputs
+(parsed rows for the upload log, malformed lines for the quarantine, header
+lines and waiting lines) go into a fresh attempt folder and are committed
+together (see `crease.plans.attempts`), so a batch re-run after a failure
+neither skips nor reapplies a file, and nothing is overwritten.
+
+The current match table is the stored table merged with the committed log:
+an id takes its latest uploaded row by (uploaded_at, line_id), whatever
+order the files were processed in. Commits are atomic appends, so the table
+is readable between batches.
 """
 
 from __future__ import annotations
@@ -19,19 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
+from crease.operators.cleaning import clean_matches, distinct_matches
+from crease.plans import attempts
 from crease.plans.ingest import merge_match_uploads, parsed_match_uploads
 from crease.schema import MATCH_COLUMNS, UPLOAD_SCHEMA
 from crease.sources.uploads import MATCH_FILES
 from crease.streaming.feed import read_upload_stream
 
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+UPLOAD_DDL = "line_id long, file_name string, line_no int, line string, uploaded_at timestamp"
+LOG_DDL = (
+    "id long, season int, city string, date string, team1 string, team2 string, toss_winner string, "
+    "toss_decision string, result string, dl_applied int, winner string, win_by_runs int, win_by_wickets int, "
+    "player_of_match string, venue string, umpire1 string, umpire2 string, line_id long, uploaded_at timestamp"
+)
+QUARANTINE_DDL = (
+    "line_id long, file_name string, line_no int, uploaded_at timestamp, line string, reason string"
+)
 
 
 def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
@@ -42,25 +46,28 @@ def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkp
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         # Headers of earlier batches, for files whose lines continue here.
-        known = _read_or_empty(spark, f"{state_dir}/headers", UPLOAD_SCHEMA).drop("batch_id")
+        known = attempts.read_committed(session, state_dir, "headers", UPLOAD_DDL)
         earlier = known.join(batch.select("file_name").distinct(), "file_name", "left_semi")
-        # Lines that came before their header wait in `pending` until the
-        # header arrives; they are parsed once, in the batch that brings it.
+        # Lines that came before their header wait until a batch brings it;
+        # they are parsed once, in that batch.
         headers_now = batch.where(F.col("line_no") == 1).select("file_name")
-        pending = _read_or_empty(spark, f"{state_dir}/pending", UPLOAD_SCHEMA).drop("batch_id")
-        released = pending.join(headers_now, "file_name", "left_semi")
+        waiting_before = attempts.read_committed(session, state_dir, "pending", UPLOAD_DDL)
+        released = waiting_before.join(headers_now, "file_name", "left_semi")
         lines = batch.unionByName(earlier).unionByName(released).dropDuplicates(["line_id"])
         rows, rejects = parsed_match_uploads(lines)
-        waiting = F.col("reason") == F.lit("no header line")
-        batch.where(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{state_dir}/headers/batch_id={batch_id}")
-        rows.select(*MATCH_COLUMNS, "line_id", "uploaded_at").write.mode("overwrite").parquet(
-            f"{state_dir}/log/batch_id={batch_id}"
-        )
-        rejects.where(waiting).select(*UPLOAD_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{state_dir}/pending/batch_id={batch_id}"
-        )
-        rejects.where(~waiting).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        no_header = F.col("reason") == F.lit("no header line")
+        attempt = attempts.new_attempt()
+
+        def out(name: str) -> str:
+            return attempts.attempt_path(state_dir, name, batch_id, attempt)
+
+        batch.where(F.col("line_no") == 1).write.parquet(out("headers"))
+        rows.select(*MATCH_COLUMNS, "line_id", "uploaded_at").write.parquet(out("log"))
+        rejects.where(no_header).select(*UPLOAD_SCHEMA.fieldNames()).write.parquet(out("pending"))
+        rejects.where(~no_header).write.parquet(out("quarantine"))
+        attempts.commit(session, state_dir, batch_id, attempt)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -70,16 +77,17 @@ def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkp
 
 def current_match_table(spark: SparkSession, matches: DataFrame, state_dir: str) -> DataFrame:
     """The stored match table with every committed upload applied."""
-    try:
-        log = spark.read.parquet(f"{state_dir}/log").drop("batch_id")
-    except AnalysisException:
-        log = None
-    if log is None:
-        from crease.operators.cleaning import clean_matches, distinct_matches
-
+    log = attempts.read_committed(spark, state_dir, "log", LOG_DDL)
+    if attempts.committed(spark, state_dir) is None:
         return clean_matches(distinct_matches(matches)).select(*MATCH_COLUMNS)
     return merge_match_uploads(matches, log).select(*MATCH_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/quarantine")
+    """Malformed upload lines of every committed batch, with the reason."""
+    return attempts.read_committed(spark, state_dir, "quarantine", QUARANTINE_DDL)
+
+
+def waiting_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Lines set aside until their file's header arrives (released ones included)."""
+    return attempts.read_committed(spark, state_dir, "pending", UPLOAD_DDL)

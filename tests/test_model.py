@@ -56,9 +56,7 @@ def test_unknown_teams_get_even_rates_and_bat_in_any_case(spark, trained):
         [(1, 2024, "New A", "New B", "New A", "Bat"), (2, 2024, "New A", "New B", "New A", "bat")],
         "fixture_id long, season int, team1 string, team2 string, toss_winner string, toss_decision string",
     )
-    feats = winner_model.scoring_features(
-        fixtures, spark.read.parquet(f"{path}/team_rates"), spark.read.parquet(f"{path}/pair_rates")
-    ).collect()
+    feats = winner_model.scoring_features(fixtures, *winner_model.saved_lookups(spark, path)).collect()
     for r in feats:
         assert (r.t1_win_rate, r.t2_win_rate, r.h2h_win_rate, r.toss_bat, r.toss_is_t1) == (0.5, 0.5, 0.5, 1, 1)
 

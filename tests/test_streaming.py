@@ -35,7 +35,7 @@ def write_pieces(df, order_col, folder, pieces=PIECES):
 
 
 def move_in(spark, piece_dir, source_dir, k):
-    spark.read.parquet(piece_dir).coalesce(1).write.mode("overwrite").parquet(f"{source_dir}/batch-{k}")
+    spark.read.parquet(piece_dir).coalesce(1).write.parquet(f"{source_dir}/batch-{k}")
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +95,7 @@ def test_lines_before_their_header_wait_for_it(spark, sf001, tmp_path):
     # Every match file's data lines arrive one batch before its header.
     matches_lines.where(F.col("line_no") > 1).coalesce(1).write.parquet(f"{source}/a-data")
     upserts.start_match_upserts(spark, f"{source}/*", state, check, max_files_per_trigger=1).awaitTermination()
-    assert spark.read.parquet(f"{state}/pending").count() > 0
+    assert upserts.waiting_lines(spark, state).count() > 0
     matches_lines.where(F.col("line_no") == 1).coalesce(1).write.parquet(f"{source}/b-headers")
     upserts.start_match_upserts(spark, f"{source}/*", state, check, max_files_per_trigger=1).awaitTermination()
     streamed = upserts.current_match_table(spark, t.matches, state)
