@@ -29,26 +29,43 @@ def _broken(equal: Column) -> Column:
     return ~F.coalesce(equal, F.lit(False))
 
 
-def flag_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every ball-by-ball row with one boolean column per rule."""
+def distinct_delivery_flags(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each distinct ball-by-ball row once, with `_copies` and one flag per rule.
+
+    Copies of a row are identical, so one aggregate over all columns counts
+    them; this needs no sort of the table, unlike numbering copies with a
+    window. The match lookup is joined first: when that join shuffles on
+    match_id, its partitioning already clusters equal rows, so the aggregate
+    adds no second shuffle. The replay flag is not here: it depends on the
+    copy, not the row (see `flag_deliveries`).
+    """
     ids = matches.where(F.col("id").isNotNull()).select(F.col("id").alias("_known")).distinct()
     cols = [c for c in DELIVERY_FEED_COLUMNS if c in deliveries.columns]
-    # Join first: its hash partitioning on match_id already clusters equal
-    # rows, so the copy-numbering window needs no second shuffle.
-    copy_no = F.row_number().over(Window.partitionBy(*[F.col(f"`{c}`") for c in cols]).orderBy(F.lit(1)))
-    d = deliveries.join(ids, F.col("match_id") == F.col("_known"), "left").withColumn("_copy", copy_no)
+    joined = deliveries.join(ids, F.col("match_id") == F.col("_known"), "left")
+    rows = joined.groupBy(*[F.col(f"`{c}`") for c in cols], "_known").agg(F.count(F.lit(1)).alias("_copies"))
     extras = F.col("wide_runs") + F.col("bye_runs") + F.col("legbye_runs") + F.col("noball_runs") + F.col("penalty_runs")
-    return d.select(
+    return rows.select(
         *cols,
+        "_copies",
         _broken(F.col("total_runs") == F.col("batsman_runs") + F.col("extra_runs")).alias("runs_sum"),
         _broken(F.col("extra_runs") == extras).alias("extras_sum"),
         _broken(F.col("inning").between(1, 4)).alias("inning_range"),
         _broken(F.col("over").between(1, 20)).alias("over_range"),
-        (~_broken(F.col("batting_team") != F.col("bowling_team"))).alias("_distinct_sides"),
+        F.coalesce(F.col("batting_team") == F.col("bowling_team"), F.lit(True)).alias("same_side"),
         (is_empty("player_dismissed") != is_empty("dismissal_kind")).alias("dismissal_pair"),
         F.col("_known").isNull().alias("unknown_match"),
-        (F.col("_copy") > 1).alias("replay"),
-    ).withColumn("same_side", ~F.col("_distinct_sides")).drop("_distinct_sides")
+    )
+
+
+def flag_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every ball-by-ball row with one boolean column per rule.
+
+    Rows come back from the distinct rows and their copy counts; every copy
+    after the first of an identical row carries the replay flag.
+    """
+    rows = distinct_delivery_flags(deliveries, matches)
+    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.withColumn("replay", F.col("_copy") > 1).drop("_copy", "_copies")
 
 
 def flag_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -88,8 +105,19 @@ def _split(flagged: DataFrame, rules: list[str], columns: list[str]) -> tuple[Da
 
 
 def validate_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Violations per rule over every ball-by-ball row (all eight rules)."""
-    return _rule_counts(flag_deliveries(deliveries, matches), DELIVERY_RULES)
+    """Violations per rule over every ball-by-ball row (all eight rules).
+
+    Counted on the distinct rows, each weighted by its number of copies;
+    every copy beyond the first is a replay.
+    """
+    rows = distinct_delivery_flags(deliveries, matches)
+    row_rules = [r for r in DELIVERY_RULES if r != "replay"]
+    counts = rows.agg(
+        *[F.coalesce(F.sum(F.when(F.col(r), F.col("_copies"))), F.lit(0)).cast("long").alias(r) for r in row_rules],
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("replay"),
+    )
+    stacked = ", ".join(f"'{r}', `{r}`" for r in DELIVERY_RULES)
+    return counts.selectExpr(f"stack({len(DELIVERY_RULES)}, {stacked}) AS (rule, violations)")
 
 
 def quarantine_deliveries(deliveries: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
