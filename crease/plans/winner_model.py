@@ -135,10 +135,9 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
         rnd(F.avg((F.col("prediction") == F.col("label")).cast("double")) * 100.0, 1).alias("accuracy_pct")
     )
     summary = spark.range(1).select(
-        counts.select("train_rows").scalar().alias("train_rows"),
-        counts.select("test_rows").scalar().alias("test_rows"),
+        counts.select(F.struct("train_rows", "test_rows")).scalar().alias("c"),
         accuracy.select("accuracy_pct").scalar().alias("accuracy_pct"),
-    )
+    ).select("c.train_rows", "c.test_rows", "accuracy_pct")
     summary.coalesce(1).write.parquet(f"{fit}/summary")
     attempts.commit(spark, path, 1, attempt)
     return spark.read.parquet(f"{saved_fit(spark, path)}/summary")
