@@ -101,7 +101,12 @@ def batting_scorecard(deliveries: DataFrame, min_innings: int = 5) -> DataFrame:
     super-over match count once). Dismissals count rows naming the player as
     dismissed, whoever was on strike; someone out without facing has no row.
     """
-    career = career_totals(batter_match_lines(deliveries), [PLAYER])
+    return scorecard_from_lines(batter_match_lines(deliveries), min_innings)
+
+
+def scorecard_from_lines(lines: DataFrame, min_innings: int = 5) -> DataFrame:
+    """The career scorecard from per-(player, match) lines (see `batter_match_lines`)."""
+    career = career_totals(lines, [PLAYER])
     return with_batting_ratios(
         career.where(F.col("innings") >= F.greatest(F.lit(min_innings), F.lit(1)))
     ).select(*SCORECARD_COLUMNS)
@@ -217,8 +222,12 @@ def compare_batters(deliveries: DataFrame, p1: str | None = None, p2: str | None
     missing from the scorecard scores 0. Without names, the scorecard's two
     leading run scorers are compared.
     """
-    card = batting_scorecard(deliveries, min_innings)
-    spark = deliveries.sparkSession
+    return compare_on_scorecard(batting_scorecard(deliveries, min_innings), p1, p2)
+
+
+def compare_on_scorecard(card: DataFrame, p1: str | None = None, p2: str | None = None) -> DataFrame:
+    """`compare_batters` on an already computed scorecard."""
+    spark = card.sparkSession
     if p1 is None or p2 is None:
         leaders = top_by(card, 2, [F.desc("runs"), F.asc(PLAYER)])
         pair = leaders.agg(

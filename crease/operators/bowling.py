@@ -90,7 +90,12 @@ def bowling_scorecard(deliveries: DataFrame, min_overs: float = 10) -> DataFrame
     conceded include byes, leg byes and penalties. Economy divides by the
     rounded overs; the average is +Infinity without a wicket.
     """
-    card = with_bowling_ratios(career_totals(bowler_match_lines(deliveries)))
+    return scorecard_from_lines(bowler_match_lines(deliveries), min_overs)
+
+
+def scorecard_from_lines(lines: DataFrame, min_overs: float = 10) -> DataFrame:
+    """The career bowling scorecard from per-(bowler, match) lines (see `bowler_match_lines`)."""
+    card = with_bowling_ratios(career_totals(lines))
     return card.where(F.col("overs") >= F.lit(float(min_overs))).select(
         PLAYER,
         "overs",

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators import batting, bowling, overview, teams
+from crease.operators.cleaning import match_seasons
 from crease.operators.filters import filter_deliveries, filter_matches
+from crease.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -59,20 +61,30 @@ def batting_page(matches: DataFrame, deliveries: DataFrame, sel: Selection, bats
                  p1: str | None = None, p2: str | None = None) -> dict[str, DataFrame]:
     """Scorecard, leaders, scatter, a batter's timeline, form and phases, comparison."""
     m, d = selected(matches, deliveries, sel)
-    top = batting.top_run_scorers(d)
+    # One pass over the selected balls: per-(batter, match) lines, written
+    # once to the shared folder. The scorecard, leaders, scatter and
+    # comparison all come from these lines instead of re-reading the balls.
+    shared_dir(d.sparkSession)
+    lines = batting.batter_match_lines(d).checkpoint(eager=True)
+    everyone = batting.scorecard_from_lines(lines, 1)
+    card = everyone.where(F.col("innings") >= 5)
+    order = [F.desc("runs"), F.asc("batsman")]
+    top = batting.top_by(card, 15, order).select("rank", "batsman", "runs", "innings")
     if batsman is None:
         focus = top.where(F.col("rank") == 1).select("batsman")
     else:
         focus = d.sparkSession.createDataFrame([(batsman,)], "batsman string")
     focus_balls = _only(d, focus, "batsman")
     return {
-        "scorecard": batting.batting_scorecard(d),
+        "scorecard": card,
         "top_run_scorers": top,
-        "qualified_batters": batting.qualified_batters(d),
+        "qualified_batters": batting.top_by(everyone.where(F.col("innings") >= 10), 50, order).select(
+            "rank", "batsman", "average", "strike_rate", "runs", "innings"
+        ),
         "timeline": batting.batter_timeline(focus_balls, m),
         "rolling_form": batting.batter_rolling_form(focus_balls),
         "phases": batting.phase_analysis(focus_balls),
-        "comparison": batting.compare_batters(d, p1, p2),
+        "comparison": batting.compare_on_scorecard(card, p1, p2),
     }
 
 
@@ -80,19 +92,29 @@ def bowling_page(matches: DataFrame, deliveries: DataFrame, sel: Selection,
                  bowler: str | None = None) -> dict[str, DataFrame]:
     """Scorecard with best figures, leaders, economy scatter, deep-dive, dismissals."""
     m, d = selected(matches, deliveries, sel)
-    top = bowling.top_wicket_takers(d)
+    # One pass over the selected balls for per-(bowler, match) lines, written
+    # once to the shared folder; the career sections and the deep-dive
+    # timeline come from them. Only the dismissal kinds need the balls again.
+    shared_dir(d.sparkSession)
+    lines = bowling.bowler_match_lines(d).checkpoint(eager=True)
+    card = bowling.scorecard_from_lines(lines, 10)
+    top = bowling.top_by(card, 15, [F.desc("wickets"), F.asc("bowler")]).select("rank", "bowler", "wickets", "overs")
     if bowler is None:
         focus = top.where(F.col("rank") == 1).select("bowler")
     else:
         focus = d.sparkSession.createDataFrame([(bowler,)], "bowler string")
-    focus_balls = _only(d, focus, "bowler")
+    seasons = match_seasons(m).withColumnRenamed("id", "match_id")
+    timeline = _only(lines, focus, "bowler").join(seasons, "match_id", "left").select(
+        "bowler", "match_id", "legal_balls", "runs_conceded", "wickets", "season"
+    )
+    breakdown = bowling.dismissal_breakdown(d)
     return {
-        "scorecard": bowling.bowling_scorecard(d),
+        "scorecard": card,
         "top_wicket_takers": top,
-        "economy_vs_wickets": bowling.economy_vs_wickets(d),
-        "bowler_timeline": bowling.bowler_timeline(focus_balls, m),
-        "bowler_dismissals": bowling.dismissal_breakdown(focus_balls),
-        "dismissal_breakdown": bowling.dismissal_breakdown(d),
+        "economy_vs_wickets": card.select("bowler", "economy", "wickets", "overs", "average"),
+        "bowler_timeline": timeline,
+        "bowler_dismissals": _only(breakdown, focus, "bowler"),
+        "dismissal_breakdown": breakdown,
     }
 
 

@@ -18,7 +18,6 @@ without a match row are kept under a NULL season.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.operators import batting, bowling
 from crease.operators.cleaning import match_seasons
@@ -56,16 +55,9 @@ def read_bowling_lines(spark: SparkSession, out_dir: str, lo: int | None = None,
 
 def batting_scorecard_from_lines(lines: DataFrame, min_innings: int = 5) -> DataFrame:
     """The career batting scorecard from stored batting lines."""
-    career = batting.career_totals(lines, [batting.PLAYER])
-    return batting.with_batting_ratios(
-        career.where(F.col("innings") >= F.greatest(F.lit(min_innings), F.lit(1)))
-    ).select(*batting.SCORECARD_COLUMNS)
+    return batting.scorecard_from_lines(lines, min_innings)
 
 
 def bowling_scorecard_from_lines(lines: DataFrame, min_overs: float = 10) -> DataFrame:
     """The career bowling scorecard from stored bowling lines."""
-    card = bowling.with_bowling_ratios(bowling.career_totals(lines))
-    return card.where(F.col("overs") >= F.lit(float(min_overs))).select(
-        bowling.PLAYER, "overs", "runs_conceded", "wickets", "matches",
-        bowling.best_figures_text().alias("best_figures"), "economy", "average",
-    )
+    return bowling.scorecard_from_lines(lines, min_overs)
