@@ -44,7 +44,10 @@ from crease.plans import attempts
 from crease.session import shared_dir
 
 
-# Training rows per partition of the fit's input.
+# Layout of the fit's input, a function of its row count only: about a
+# million rows per partition. Each boosting iteration runs a few jobs over
+# every partition, so small inputs fit fastest in few partitions (measured:
+# 29k rows took 55 s in one partition and 74 s in six).
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
