@@ -1,8 +1,10 @@
 """Data quality: rule checks with quarantine, replay collapse, orphans, late balls.
 
-Each rule is a boolean column evaluated row by row inside one projection.
-The counts come from one aggregate, and the quarantine is the same
-projection filtered, so checking costs one scan plus the shuffles that
+Each rule is a boolean column evaluated inside one projection. Ball-by-ball
+rows are first collapsed to distinct rows with their number of copies (one
+aggregate, no sort), so the replay rule needs no window over the whole
+table; counts weight each distinct row by its copies, and the quarantine
+re-creates the copies. Checking costs one scan plus the shuffles that the
 cross-row rules (repeats, unknown ids) need.
 """
 

@@ -2,8 +2,11 @@
 
 A selection is a season range and a team list. Matches are filtered first;
 balls follow through a semi join, so every table on a page is computed from
-the same selected matches. A page is a dict of named DataFrames, all lazy;
-`page_rows` flattens one into (section, row as JSON) for transport.
+the same selected matches. A page is a dict of named DataFrames. The batting
+and bowling pages first reduce the selected balls to per-(player, match)
+lines and write them once to the shared folder (a checkpoint), so their many
+sections read those lines instead of every ball; everything else is lazy.
+`page_rows` flattens a page into (section, row as JSON) for transport.
 
 The batter or bowler of a page's deep-dive defaults to the selection's
 leader. The leader is a one-row DataFrame joined back (a semi join), never a
