@@ -420,6 +420,11 @@ def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.partnerships(_t(spark, data_dir).deliveries)
 
 
+def fall_of_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team score, over and ball at each dismissal of every innings."""
+    return matchups.fall_of_wickets(_t(spark, data_dir).deliveries)
+
+
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ball-by-ball rows that break a rule, with the rules they break."""
     t = _t(spark, data_dir)

@@ -93,9 +93,49 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
+    """The team score, over and ball at each dismissal of every innings.
+
+    Feed replays count once (identical rows are one ball). Balls are taken in
+    (over, ball) order within the innings, balls with a NULL over last and
+    received_at breaking any tie. wicket is the running number of
+    dismissals; score is the innings' total_runs up to and including the
+    dismissal ball.
+
+    One shuffle on (match_id, inning): removing replays and the running
+    sums both work inside those partitions, and an innings is at most a few
+    hundred balls.
+    """
+    innings = deliveries.repartition("match_id", "inning").dropDuplicates()
+    so_far = (
+        Window.partitionBy("match_id", "inning")
+        .orderBy(F.col("over").asc_nulls_last(), F.col("ball").asc_nulls_last(), F.col("received_at").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    out = non_empty("player_dismissed")
+    running = innings.select(
+        "match_id", "inning", "over", "ball", "player_dismissed", out.alias("_out"),
+        F.sum("total_runs").over(so_far).cast("long").alias("score"),
+        F.count_if(out).over(so_far).alias("wicket"),
+    )
+    return running.where(F.col("_out")).select("match_id", "inning", "wicket", "player_dismissed", "score", "over", "ball")
+
+
 # Reference SQL (DuckDB dialect), stating each result independently of the
 # Spark plans above.
 
+FALL_OF_WICKETS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM deliveries),
+r AS (
+  SELECT match_id, inning, "over", ball, player_dismissed,
+         (player_dismissed IS NOT NULL AND player_dismissed <> '') AS is_out,
+         SUM(total_runs) OVER w::BIGINT AS score,
+         COUNT(*) FILTER (WHERE player_dismissed IS NOT NULL AND player_dismissed <> '') OVER w AS wicket
+  FROM b WINDOW w AS (PARTITION BY match_id, inning ORDER BY "over" ASC NULLS LAST, ball ASC NULLS LAST,
+                      received_at ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT match_id, inning, wicket, player_dismissed, score, "over", ball FROM r WHERE is_out
+"""
+
 PARTNERSHIPS_SQL = """
 SELECT match_id, inning, least(batsman, non_striker) AS batter_a, greatest(batsman, non_striker) AS batter_b,
        COALESCE(SUM(total_runs), 0)::BIGINT AS runs, COUNT(*) FILTER (WHERE wide_runs = 0) AS balls,
@@ -142,4 +182,5 @@ REFERENCE_SQL = {
     "innings_progression": INNINGS_PROGRESSION_SQL,
     "season_phase_run_rates": SEASON_PHASE_RUN_RATES_SQL,
     "partnerships": PARTNERSHIPS_SQL,
+    "fall_of_wickets": FALL_OF_WICKETS_SQL,
 }
