@@ -208,10 +208,13 @@ def start_delivery_feed(spark: SparkSession, source: str, matches: DataFrame, ta
     commit log and the checkpoint make a restart resume exactly where the
     last committed batch ended. The match table is a static lookup joined
     to each micro-batch (one row per id, so no row is multiplied).
+
+    The lookup is reduced to one row per id once, at start, and kept in the
+    shared folder, so no batch re-reads the match table. Matches added while
+    the stream runs get a NULL season until the next start, which reads the
+    match table again.
     """
     stream = clean_deliveries(read_delivery_stream(spark, source, max_files_per_trigger))
-    # The lookup is reduced to one row per id once, in the shared folder,
-    # instead of re-reading and de-duplicating the match table every batch.
     shared_dir(spark)
     seasons = match_seasons(matches).withColumnRenamed("id", "_id").checkpoint(eager=True)
     fed = stream.join(seasons, stream["match_id"] == seasons["_id"], "left").select(*DELIVERY_FEED_COLUMNS, "season")

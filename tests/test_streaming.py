@@ -86,6 +86,31 @@ def test_feed_appends_every_row_once_across_restarts(spark, sf001, feed_pieces,
     assert rows_of_spark(got.select(*names)) == expected
 
 
+def test_feed_uses_matches_added_before_a_restart(spark, sf001, feed_pieces, tmp_path):
+    t = Tables(spark, sf001)
+    source = str(tmp_path / "source")
+    lookup = str(tmp_path / "matches")
+    table = str(tmp_path / "table")
+    check = str(tmp_path / "checkpoint")
+    # The match table starts empty; its rows arrive after the first batch.
+    t.matches.limit(0).write.parquet(f"{lookup}/part-0")
+    move_in(spark, feed_pieces[0], source, 0)
+    def live():
+        return spark.read.schema(t.matches.schema).option("recursiveFileLookup", "true").parquet(lookup)
+
+    feed.start_delivery_feed(spark, f"{source}/*", live(), table, check, max_files_per_trigger=1).awaitTermination()
+    t.matches.write.parquet(f"{lookup}/part-1")
+    move_in(spark, feed_pieces[1], source, 1)
+    feed.start_delivery_feed(spark, f"{source}/*", live(), table, check, max_files_per_trigger=1).awaitTermination()
+    got = feed.read_delivery_table(spark, table)
+    first = spark.read.parquet(feed_pieces[0]).count()
+    second = spark.read.parquet(feed_pieces[1]).count()
+    assert got.count() == first + second
+    # The first piece met an empty lookup; the second met the full one.
+    assert got.where(F.col("season").isNull()).count() >= first
+    assert got.where(F.col("season").isNotNull()).count() > 0
+
+
 def test_lines_before_their_header_wait_for_it(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     matches_lines = t.uploads.where(F.col("file_name").contains("/matches-"))
