@@ -16,20 +16,24 @@ DEFAULT_SELECTION = pages.Selection(2012, 2019, ("Velmora Tuskers",))
 
 
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the overview page (no row when nothing is selected)."""
     t = Tables(spark, data_dir)
     return pages.overview_page(t.matches, t.deliveries, DEFAULT_SELECTION)["headline"]
 
 
 def batting_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batting page section for the default selection, as (section, row JSON)."""
     t = Tables(spark, data_dir)
     return pages.page_rows(pages.batting_page(t.matches, t.deliveries, DEFAULT_SELECTION))
 
 
 def bowling_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bowling page section for the default selection, as (section, row JSON)."""
     t = Tables(spark, data_dir)
     return pages.page_rows(pages.bowling_page(t.matches, t.deliveries, DEFAULT_SELECTION))
 
 
 def teams_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every teams page section for the default selection, as (section, row JSON)."""
     t = Tables(spark, data_dir)
     return pages.page_rows(pages.teams_page(t.matches, t.deliveries, DEFAULT_SELECTION))
