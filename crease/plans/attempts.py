@@ -44,12 +44,21 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     return commits.groupBy("step").agg(F.max("attempt").alias("attempt"))
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The outputs `name` of every committed step (chosen attempts only)."""
+def read_committed(spark: SparkSession, root: str, name: str, schema: str, after_step: int | None = None,
+                   upto_step: int | None = None) -> DataFrame:
+    """The outputs `name` of every committed step (chosen attempts only).
+
+    With `after_step` / `upto_step`, only steps above / up to those numbers
+    are read, so a reader can pin the steps it covers while others commit.
+    """
     empty = spark.createDataFrame([], schema)
     chosen = committed(spark, root)
     if chosen is None:
         return empty
+    if after_step is not None:
+        chosen = chosen.where(F.col("step") > F.lit(int(after_step)))
+    if upto_step is not None:
+        chosen = chosen.where(F.col("step") <= F.lit(int(upto_step)))
     try:
         data = spark.read.parquet(f"{root}/{name}")
     except AnalysisException:

@@ -14,7 +14,9 @@ the fold of the committed partials, one attempt per batch. This is
 exactly-once (a batch re-run after a failure writes a new attempt, and only
 one attempt per batch is read), it keeps distinct counts exact (partials
 keep the (player, match) grain), and the fold reads partials, far fewer rows
-than the feed.
+than the feed. `compact_running_total` merges everything committed into a
+snapshot at the same grain; readers then take the latest snapshot plus the
+partials of later batches, so reads stay cheap however long the stream runs.
 """
 
 from __future__ import annotations
@@ -68,9 +70,15 @@ def without_replays(stream: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDO
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """A total kept from a stream: per-batch partials and their fold."""
+    """A total kept from a stream: per-batch partials and their fold.
+
+    `merge` combines partials into fewer rows of the same grain and schema
+    (used to compact many batches into one snapshot); `fold` turns rows of
+    that grain into the totals.
+    """
 
     partial: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame]
     partial_schema: str
 
@@ -92,9 +100,42 @@ def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str,
     return writer.start()
 
 
+def _current_rows(spark: SparkSession, total: RunningTotal, state_dir: str) -> tuple[DataFrame, int | None]:
+    """Rows at the partial grain covering every committed batch, and the last batch."""
+    # Pin the batches covered before reading anything, so batches that
+    # commit meanwhile are neither missed by the bound nor read twice.
+    last = attempts.latest_step(spark, state_dir)
+    snapshots = f"{state_dir}/snapshots"
+    covered = attempts.latest_step(spark, snapshots)
+    rows = attempts.read_committed(
+        spark, state_dir, "partials", total.partial_schema, after_step=covered, upto_step=last
+    )
+    if covered is not None:
+        snapshot = spark.read.parquet(attempts.latest_committed_path(spark, snapshots, "rows"))
+        rows = snapshot.unionByName(rows)
+    return rows, last
+
+
 def read_running_total(spark: SparkSession, total: RunningTotal, state_dir: str) -> DataFrame:
-    """The current totals: the fold of every committed batch's partials."""
-    return total.fold(attempts.read_committed(spark, state_dir, "partials", total.partial_schema))
+    """The current totals: the latest snapshot plus the partials of later batches."""
+    rows, _ = _current_rows(spark, total, state_dir)
+    return total.fold(rows)
+
+
+def compact_running_total(spark: SparkSession, total: RunningTotal, state_dir: str) -> None:
+    """Merge everything committed so far into one snapshot.
+
+    Readers then read the snapshot and only the partials of later batches,
+    so reading stays cheap however many batches have run. The snapshot is a
+    new committed attempt; nothing already written is changed.
+    """
+    rows, last = _current_rows(spark, total, state_dir)
+    if last is None:
+        return
+    snapshots = f"{state_dir}/snapshots"
+    attempt = attempts.new_attempt()
+    total.merge(rows).write.parquet(attempts.attempt_path(snapshots, "rows", last, attempt))
+    attempts.commit(spark, snapshots, last, attempt)
 
 
 # Live innings score -------------------------------------------------------------
@@ -109,14 +150,18 @@ def _innings_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def _innings_fold(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("match_id", "inning").agg(
+def _innings_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("match_id", "inning").agg(
         sum_long("runs").alias("runs"),
         sum_long("wickets").alias("wickets"),
         sum_long("legal_balls").alias("legal_balls"),
         sum_long("extras").alias("extras"),
         F.max("last_received_at").alias("last_received_at"),
     )
+
+
+def _innings_fold(partials: DataFrame) -> DataFrame:
+    agg = _innings_merge(partials)
     return agg.select(
         "match_id", "inning", "runs", "wickets", "legal_balls",
         cricket_overs("legal_balls").alias("overs"), "extras", "last_received_at",
@@ -125,6 +170,7 @@ def _innings_fold(partials: DataFrame) -> DataFrame:
 
 LIVE_INNINGS = RunningTotal(
     _innings_partial,
+    _innings_merge,
     _innings_fold,
     "match_id long, inning int, runs long, wickets long, legal_balls long, extras long, last_received_at timestamp",
 )
@@ -141,10 +187,14 @@ def _batting_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def _batting_fold(partials: DataFrame) -> DataFrame:
-    per_match = partials.groupBy("batsman", "match_id").agg(
+def _batting_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("batsman", "match_id").agg(
         *[sum_long(c).alias(c) for c in ("runs", "balls_faced", "fours", "sixes")]
     )
+
+
+def _batting_fold(partials: DataFrame) -> DataFrame:
+    per_match = _batting_merge(partials)
     return per_match.groupBy("batsman").agg(
         *[sum_long(c).alias(c) for c in ("runs", "balls_faced", "fours", "sixes")],
         F.count(F.lit(1)).alias("innings"),
@@ -153,6 +203,7 @@ def _batting_fold(partials: DataFrame) -> DataFrame:
 
 BATTING_TOTALS = RunningTotal(
     _batting_partial,
+    _batting_merge,
     _batting_fold,
     "batsman string, match_id long, runs long, balls_faced long, fours long, sixes long",
 )
@@ -166,10 +217,14 @@ def _bowling_partial(batch: DataFrame) -> DataFrame:
     )
 
 
-def _bowling_fold(partials: DataFrame) -> DataFrame:
-    per_match = partials.groupBy("bowler", "match_id").agg(
+def _bowling_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("bowler", "match_id").agg(
         *[sum_long(c).alias(c) for c in ("legal_balls", "runs_conceded", "wickets")]
     )
+
+
+def _bowling_fold(partials: DataFrame) -> DataFrame:
+    per_match = _bowling_merge(partials)
     return per_match.groupBy("bowler").agg(
         *[sum_long(c).alias(c) for c in ("legal_balls", "runs_conceded", "wickets")],
         F.count(F.lit(1)).alias("matches"),
@@ -178,6 +233,7 @@ def _bowling_fold(partials: DataFrame) -> DataFrame:
 
 BOWLING_TOTALS = RunningTotal(
     _bowling_partial,
+    _bowling_merge,
     _bowling_fold,
     "bowler string, match_id long, legal_balls long, runs_conceded long, wickets long",
 )

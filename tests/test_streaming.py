@@ -69,6 +69,22 @@ def test_running_totals_survive_a_restart(spark, sf001, feed_pieces, tmp_path, t
     # A third run with nothing new changes nothing.
     again = feed.keep_running_total(spark, f"{source}/*", total, work, max_files_per_trigger=1)
     assert rows_of_spark(again.select(*names)) == expected
+    # Compacting into a snapshot changes no total, before or after more batches.
+    feed.compact_running_total(spark, total, f"{work}/state")
+    assert rows_of_spark(feed.read_running_total(spark, total, f"{work}/state").select(*names)) == expected
+
+
+def test_compaction_between_batches_counts_everything_once(spark, sf001, feed_pieces, tmp_path):
+    source = str(tmp_path / "source")
+    work = str(tmp_path / "work")
+    for k in range(PIECES):
+        move_in(spark, feed_pieces[k], source, k)
+        feed.keep_running_total(spark, f"{source}/*", feed.BATTING_TOTALS, work, max_files_per_trigger=1)
+        if k % 2 == 0:
+            feed.compact_running_total(spark, feed.BATTING_TOTALS, f"{work}/state")
+    final = feed.read_running_total(spark, feed.BATTING_TOTALS, f"{work}/state")
+    names, expected = rows_of_duckdb(duckdb_over(sf001), feed.STREAMING_BATTING_TOTALS_SQL)
+    assert rows_of_spark(final.select(*names)) == expected
 
 
 def test_feed_appends_every_row_once_across_restarts(spark, sf001, feed_pieces, tmp_path):
