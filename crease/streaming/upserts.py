@@ -75,14 +75,44 @@ def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkp
     return writer.start()
 
 
+def _upload_log(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int | None]:
+    """Uploaded rows of every committed batch (latest snapshot plus later batches), and the last batch."""
+    last = attempts.latest_step(spark, state_dir)
+    snapshots = f"{state_dir}/snapshots"
+    covered = attempts.latest_step(spark, snapshots)
+    log = attempts.read_committed(spark, state_dir, "log", LOG_DDL, after_step=covered, upto_step=last)
+    if covered is not None:
+        log = spark.read.parquet(attempts.latest_committed_path(spark, snapshots, "log")).unionByName(log)
+    return log, last
+
+
 def current_match_table(spark: SparkSession, matches: DataFrame, state_dir: str) -> DataFrame:
     """The stored match table with every committed upload applied."""
-    log = attempts.read_committed(spark, state_dir, "log", LOG_DDL)
     if attempts.committed(spark, state_dir) is None:
         return clean_matches(distinct_matches(matches)).select(*MATCH_COLUMNS)
+    log, _ = _upload_log(spark, state_dir)
     return merge_match_uploads(matches, log).select(*MATCH_COLUMNS)
 
 
+def compact_match_uploads(spark: SparkSession, state_dir: str) -> None:
+    """Keep only the latest uploaded row per id in a new snapshot of the log.
+
+    The merge only ever uses the latest upload of an id, so the snapshot
+    gives the same table while later reads skip every older upload.
+    """
+    log, last = _upload_log(spark, state_dir)
+    if last is None:
+        return
+    log = log.where(F.col("id").isNotNull())
+    latest = log.groupBy("id").agg(
+        F.max_by(F.struct(*log.columns), F.struct("uploaded_at", "line_id")).alias("_row")
+    ).select("_row.*")
+    snapshots = f"{state_dir}/snapshots"
+    attempt = attempts.new_attempt()
+    latest.write.parquet(attempts.attempt_path(snapshots, "log", last, attempt))
+    attempts.commit(spark, snapshots, last, attempt)
+
+
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     """Malformed upload lines of every committed batch, with the reason."""
     return attempts.read_committed(spark, state_dir, "quarantine", QUARANTINE_DDL)

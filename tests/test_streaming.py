@@ -166,3 +166,6 @@ def test_match_upserts_apply_files_in_any_order(spark, sf001, tmp_path):
     rows, _ = ingest.parsed_match_uploads(t.uploads)
     batch = ingest.merge_match_uploads(t.matches, rows)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
+    # Compacting the upload log to the latest row per id changes nothing.
+    upserts.compact_match_uploads(spark, state)
+    assert rows_of_spark(upserts.current_match_table(spark, t.matches, state)) == rows_of_spark(batch)
