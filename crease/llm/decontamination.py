@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.shared_files import stored
+from crease.llm.workers import with_package
 
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 500_000
@@ -60,7 +61,7 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
                 own = sorted({b" ".join(w).decode() for w in windows_of(words_of(text), size)})
                 yield pa.RecordBatch.from_arrays([pa.array([item] * len(own), pa.string()), pa.array(own, pa.string())], ["item_id", "window"])
 
-    return items.select(F.col("item_id").cast("string"), "text").mapInArrow(cut, "item_id string, window string").distinct()
+    return items.select(F.col("item_id").cast("string"), "text").transform(with_package).mapInArrow(cut, "item_id string, window string").distinct()
 
 
 def word_counts(docs: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int]:
@@ -74,7 +75,7 @@ def word_counts(docs: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, in
         yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in seen], pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
     # No more rows than the vocabulary has words.
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n"))
+    counts = docs.select("text").transform(with_package).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n"))
     return {word.encode(): n for word, n in counts.collect()}
 
 
@@ -163,7 +164,7 @@ def _match(rows: DataFrame, windows: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, text_hash long, n_words long, hits array<struct<begin: long, end: long>>, items array<string>"
-    return rows.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(match, schema)
+    return rows.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).transform(with_package).mapInArrow(match, schema)
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

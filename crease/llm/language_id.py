@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from crease.llm.workers import with_package
+
 ORDER = 3
 BITS = np.int64(21)  # of a code point
 CHUNK_CHARS = 1 << 20
@@ -94,7 +96,7 @@ def trigram_counts(docs: DataFrame) -> DataFrame:
         for lang, (grams, n) in held.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
-    return docs.where("lang is not null").select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.where("lang is not null").select("text", "lang").transform(with_package).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 class KneserNey:
@@ -191,7 +193,7 @@ def _predict(docs: DataFrame, model: KneserNey) -> DataFrame:
                 [*schema.names, "lang_pred", "score", "entropy"],
             )
 
-    return docs.mapInArrow(score, StructType([*schema, *PREDICTED]))
+    return docs.transform(with_package).mapInArrow(score, StructType([*schema, *PREDICTED]))
 
 
 def identify(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.token_ids import encoded_batches, id_type
+from crease.llm.workers import with_package
 
 SEQUENCE_LENGTH = 4096
 ROWS = 2000
@@ -59,7 +60,7 @@ def encode_documents(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame
         if rows:
             yield batch()
 
-    docs.select("doc_id", "text").mapInArrow(encode, ENCODED).write.option("compression", "zstd").parquet(folder)
+    docs.select("doc_id", "text").transform(with_package).mapInArrow(encode, ENCODED).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(ENCODED).parquet(folder)
 
 
@@ -88,7 +89,7 @@ def cut(encoded: DataFrame, dtype: np.dtype, length: int = SEQUENCE_LENGTH) -> D
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)] or [pa.array([], kind) for kind in kinds]
             yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
 
-    return placed.mapInArrow(pieces, PIECES)
+    return placed.transform(with_package).mapInArrow(pieces, PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

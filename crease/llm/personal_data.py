@@ -32,6 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.workers import with_package
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # number of the kind, start, end
 
@@ -157,7 +159,7 @@ def vote_counts(docs: DataFrame) -> DataFrame:
             [pa.array(kinds, pa.int32()), pa.array(combinations, pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())], ["kind", "votes", "n"]
         )
 
-    return docs.select("text").mapInArrow(count, "kind int, votes array<int>, n long").groupBy("kind", "votes").agg(F.sum("n").alias("n"))
+    return docs.select("text").transform(with_package).mapInArrow(count, "kind int, votes array<int>, n long").groupBy("kind", "votes").agg(F.sum("n").alias("n"))
 
 
 def reliabilities(ballots: np.ndarray, n: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
@@ -248,7 +250,7 @@ def find_spans(docs: DataFrame, model: SpanClassifier | None = None) -> DataFram
             lists = [pa.array([named(x[i]) for x in found], SPAN_TYPE) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["doc_id", "base", "added"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, base {SPANS}, added {SPANS}")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(with_package).mapInArrow(scan, f"doc_id long, base {SPANS}, added {SPANS}")
 
 
 def redact(docs: DataFrame, model: SpanClassifier | None = None) -> DataFrame:
@@ -268,4 +270,4 @@ def redact(docs: DataFrame, model: SpanClassifier | None = None) -> DataFrame:
                 texts.append("".join(parts) + text[free:] if parts else text)
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(hide, docs.schema)
+    return docs.transform(with_package).mapInArrow(hide, docs.schema)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from crease.llm import shared_files
 from crease.llm.token_ids import encoded_batches, id_type
+from crease.llm.workers import with_package
 
 SEQUENCE_LENGTH = 2048
 # Sequences in a record batch; a writer or reader holds about one batch.
@@ -101,7 +102,7 @@ def write_sequences(docs: DataFrame, folder: str, vocabulary: str, length: int =
         )
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    ordered.transform(with_package).mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
 
@@ -151,4 +152,4 @@ def read_digests(spark: SparkSession, folder: str) -> DataFrame:
                         column.append(value)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in rows], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition(spark.sparkContext.defaultParallelism * 2, "file").mapInArrow(read, DIGESTS)
+    return files.repartition(spark.sparkContext.defaultParallelism * 2, "file").transform(with_package).mapInArrow(read, DIGESTS)

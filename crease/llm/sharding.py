@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.shared_files import stored
+from crease.llm.workers import with_package
 
 SHARDS = 16
 RANGES_PER_SHARD = 16
@@ -101,7 +102,7 @@ def deal(sizes: list[int], shards: int) -> tuple[list[int], np.ndarray]:
 
 def shard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """`rows` (key, doc_id, size and more) with their shard and their slot in it."""
-    rows = stored(rows, "records")
+    rows = stored(rows, "records").transform(with_package)
     total = rows.agg(F.sum("size")).first()[0]
     columns = [F.col(c) for c in rows.columns]
     if not total:

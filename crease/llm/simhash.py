@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.shared_files import stored
+from crease.llm.workers import with_package
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -76,7 +77,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             bits = np.array([fingerprint(x, words) for x in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(with_package).mapInArrow(scan, "doc_id long, bits long")
 
 
 def near_pairs(bits: np.ndarray, stops: np.ndarray, radius: int = RADIUS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -208,7 +209,7 @@ def links(nodes: DataFrame, radius: int = RADIUS, place_rows: int = PLACE_ROWS)
             moved = groups.low != np.arange(len(node))
             yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[groups.low[moved]])], ["node", "low"])
 
-    return dealt.repartition("place", "part").sortWithinPartitions("place", "part").mapInArrow(compare, "node long, low long")
+    return dealt.repartition("place", "part").sortWithinPartitions("place", "part").transform(with_package).mapInArrow(compare, "node long, low long")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.workers import with_package
+
 SAMPLE_DOCS = 20_000
 MAX_FEATURES = 5000
 MIN_DOCS = 5
@@ -84,7 +86,7 @@ def separating_features(labelled: DataFrame, most: int = MAX_FEATURES) -> list[s
     n = {row["toxic"]: row["count"] for row in sizes}
     if len(n) < 2:
         return []
-    counts = labelled.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = labelled.transform(with_package).mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     p, q = F.col("toxic") / n[1], F.col("clean") / n[0]
     both = (F.col("toxic") + F.col("clean")) / (n[0] + n[1])
     spread = F.sqrt(both * (1 - both) * (1 / n[0] + 1 / n[1]) + 1e-12)
@@ -151,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Toxi
             yield pa.RecordBatch.from_arrays([*lists, batch.column(1)], ["own", "twin", "toxic"])
 
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, 0.9 * sample / max(n, 1))).limit(sample)
-    rows = chosen.select("text", "toxic").mapInArrow(vectors, "own array<int>, twin array<int>, toxic int").toArrow().to_pydict()
+    rows = chosen.select("text", "toxic").transform(with_package).mapInArrow(vectors, "own array<int>, twin array<int>, toxic int").toArrow().to_pydict()
     toxic = np.array(rows["toxic"], float)
     if not 0 < toxic.mean() < 1:
         return None
@@ -171,4 +173,4 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own.score(x) for x in batch.column(1).to_pylist()], pa.float64())], ["doc_id", "score"])
 
-    return rows.mapInArrow(apply, "doc_id long, score double")
+    return rows.transform(with_package).mapInArrow(apply, "doc_id long, score double")

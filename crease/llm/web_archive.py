@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from crease.llm import shared_files
 from crease.llm.shared_files import stored
+from crease.llm.workers import with_package
 
 CRAWLED = "1970-01-01T00:00:00Z"
 FENCE = 512  # captures of a run between two noted offsets
@@ -142,7 +143,7 @@ def write_archives(pages: DataFrame, folder: str, time_column: str | None = None
              "offsets": pa.array([offsets], pa.list_(pa.int64())), "size": pa.array([at], pa.int64())}
         )
 
-    return stored(rows.mapInArrow(write, RUN), "runs")
+    return stored(rows.transform(with_package).mapInArrow(write, RUN), "runs")
 
 
 class LoserTree:
@@ -239,8 +240,8 @@ def capture_history(runs: DataFrame, merges: int = MERGES) -> DataFrame:
             if rows:
                 yield _history(rows)
 
-    split = runs.mapInArrow(stretches, "part int, run string, begin long, end long, low string, high string")
-    return split.repartition(merges, "part").mapInArrow(merge, HISTORY)
+    split = runs.transform(with_package).mapInArrow(stretches, "part int, run string, begin long, end long, low string, high string")
+    return split.repartition(merges, "part").transform(with_package).mapInArrow(merge, HISTORY)
 
 
 def _history(rows: list[tuple]) -> pa.RecordBatch:
@@ -271,4 +272,4 @@ def read_captures(history: DataFrame) -> DataFrame:
         for file in files.values():
             file.close()
 
-    return history.select("part", "place", "url_key", "archive", "offset", "length").mapInArrow(read, READ)
+    return history.select("part", "place", "url_key", "archive", "offset", "length").transform(with_package).mapInArrow(read, READ)
