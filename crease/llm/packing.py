@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.llm.shared_files import stored
 from crease.llm.token_ids import encoded_batches, id_type
 from crease.llm.workers import with_package
 
@@ -66,10 +67,12 @@ def encode_documents(docs: DataFrame, folder: str, vocabulary: str) -> DataFrame
 
 def cut(encoded: DataFrame, dtype: np.dtype, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The pieces of the encoded documents, each in its place of its sequence."""
-    # One row a task that encoded documents: the window sees nothing larger.
+    # One row a task that encoded documents: the window sees nothing larger. Stored, so that
+    # Spark knows how small it is and leaves the ids where they are.
     totals = encoded.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")
-    placed = encoded.join(totals.select("part", "tokens", before.alias("before")), "part").select(
+    places = stored(totals.select("part", "tokens", before.alias("before")), "places")
+    placed = encoded.join(places, "part").select(
         "doc_id", "n_tokens", "ids", (F.col("before") + F.col("begin")).alias("at"), "before",
         (F.col("before") + F.col("tokens")).alias("after"),
     )

@@ -117,11 +117,11 @@ def _vote(yes: bool, no: bool) -> int:
 
 
 def votes(text: str, span: Span) -> tuple[int, ...]:
-    """The votes of format, gazetteer and context, then the shape: digits passing Luhn, separators."""
+    """The votes of format, gazetteer and context, then the shape: many digits, separators."""
     kind, start, end = span
     own = text[start:end]
     digits = _digits(own)
-    strict = _vote(bool(STRICT[kind].fullmatch(own)) and (kind != 2 or luhn(digits)), True)
+    strict = _vote(bool(STRICT[kind].fullmatch(own)), True)
     if kind == 0:
         known = _vote(re.split(r"[^\w-]+", own.rstrip(")]}"))[-1].lower() in TOP_LEVEL_DOMAINS, True)
     elif kind == 1:
@@ -132,7 +132,7 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
         known = _vote(own[0] == "+" and digits.startswith(CALLING_CODES), own[0] != "+")
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS // 2]
     context = _vote(bool(CUES[kind].search(before) or CUES[kind].search(after)), bool(OTHER_NUMBERS.search(before)))
-    return strict, known, context, int(kind == 2 and luhn(digits)), int(len(own) > len(digits))
+    return strict, known, context, int(len(digits) > 10), int(len(own) > len(digits))
 
 
 def candidates(text: str, base: list[Span]) -> list[tuple[Span, bool]]:
@@ -141,6 +141,8 @@ def candidates(text: str, base: list[Span]) -> list[tuple[Span, bool]]:
     for kind, pattern in CANDIDATES:
         taken = [(s, e) for k, s, e in base if k == kind]
         for m in pattern.finditer(text):
+            if kind == 2 and not luhn(_digits(m[0])):
+                continue  # no card has such a number
             i = bisect_left(taken, (m.end(), 0))
             out.append(((kind, m.start(), m.end()), i > 0 and taken[i - 1][1] > m.start()))
     return out
