@@ -10,7 +10,6 @@ the session's shared folder (see `crease.session.shared_dir`).
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -251,7 +250,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the winner model of a data folder is kept, under the shared folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/winner-model-{digest}"
 
 

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from crease.functions.expr import count_when, is_bowler_wicket, non_empty, phase, phase_order, ratio, rnd, sum_long
 from crease.operators.cleaning import match_seasons
 
+# What tells balls apart that share over, ball and arrival time.
+TIE_BREAKERS = [
+    "batting_team", "bowling_team", "batsman", "non_striker", "bowler", "is_super_over", "wide_runs", "bye_runs", "legbye_runs",
+    "noball_runs", "penalty_runs", "batsman_runs", "extra_runs", "total_runs", "player_dismissed", "dismissal_kind", "fielder",
+]
+
 
 def batter_vs_bowler(deliveries: DataFrame) -> DataFrame:
     """Runs, balls faced and dismissals of every batter against every bowler.
@@ -31,15 +37,20 @@ def batter_vs_bowler(deliveries: DataFrame) -> DataFrame:
     return agg.withColumn("strike_rate", rnd(ratio("runs", "balls_faced") * 100.0, 2))
 
 
+def _without_replays(deliveries: DataFrame) -> DataFrame:
+    """Identical rows once, laid out by innings so that what follows needs no other shuffle."""
+    return deliveries.repartition("match_id", "inning").dropDuplicates()
+
+
 def innings_progression(deliveries: DataFrame) -> DataFrame:
     """Runs and wickets in each over of every innings, with running totals.
 
     One row per (match_id, inning, over) with a ball; cumulative figures add
     the overs up to and including this one. Balls with a NULL over are left
-    out of the worm.
+    out of the worm. Feed replays count once.
     """
     per_over = (
-        deliveries.where(F.col("over").isNotNull())
+        _without_replays(deliveries).where(F.col("over").isNotNull())
         .groupBy("match_id", "inning", "over")
         .agg(
             sum_long("total_runs").alias("runs"),
@@ -76,9 +87,10 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
     The pair is the striker and non-striker, unordered (batter_a first in
     code-point order). runs counts every run scored while they batted
     together, extras included; balls counts deliveries other than wides;
-    ended_by_wicket is true when a ball of theirs dismissed someone.
+    ended_by_wicket is true when a ball of theirs dismissed someone. Feed
+    replays count once.
     """
-    d = deliveries.where(F.col("batsman").isNotNull() & F.col("non_striker").isNotNull())
+    d = _without_replays(deliveries).where(F.col("batsman").isNotNull() & F.col("non_striker").isNotNull())
     return (
         d.groupBy(
             "match_id", "inning",
@@ -97,8 +109,8 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
     """The team score, over and ball at each dismissal of every innings.
 
     Feed replays count once (identical rows are one ball). Balls are taken in
-    (over, ball) order within the innings, balls with a NULL over last and
-    received_at breaking any tie. wicket is the running number of
+    (over, ball) order within the innings, balls with a NULL over last;
+    received_at and then the other columns break ties. wicket is the running number of
     dismissals; score is the innings' total_runs up to and including the
     dismissal ball.
 
@@ -106,10 +118,11 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
     sums both work inside those partitions, and an innings is at most a few
     hundred balls.
     """
-    innings = deliveries.repartition("match_id", "inning").dropDuplicates()
+    innings = _without_replays(deliveries)
+    order = ["over", "ball", "received_at", *TIE_BREAKERS]
     so_far = (
         Window.partitionBy("match_id", "inning")
-        .orderBy(F.col("over").asc_nulls_last(), F.col("ball").asc_nulls_last(), F.col("received_at").asc_nulls_last())
+        .orderBy(*[F.col(c).asc_nulls_last() for c in order])
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     out = non_empty("player_dismissed")
@@ -124,7 +137,7 @@ def fall_of_wickets(deliveries: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect), stating each result independently of the
 # Spark plans above.
 
-FALL_OF_WICKETS_SQL = """
+FALL_OF_WICKETS_SQL = f"""
 WITH b AS (SELECT DISTINCT * FROM deliveries),
 r AS (
   SELECT match_id, inning, "over", ball, player_dismissed,
@@ -132,7 +145,7 @@ r AS (
          SUM(total_runs) OVER w::BIGINT AS score,
          COUNT(*) FILTER (WHERE player_dismissed IS NOT NULL AND player_dismissed <> '') OVER w AS wicket
   FROM b WINDOW w AS (PARTITION BY match_id, inning ORDER BY "over" ASC NULLS LAST, ball ASC NULLS LAST,
-                      received_at ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+                      received_at ASC NULLS LAST, {", ".join(f"{c} ASC NULLS LAST" for c in TIE_BREAKERS)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT match_id, inning, wicket, player_dismissed, score, "over", ball FROM r WHERE is_out
 """
 
@@ -140,7 +153,7 @@ PARTNERSHIPS_SQL = """
 SELECT match_id, inning, least(batsman, non_striker) AS batter_a, greatest(batsman, non_striker) AS batter_b,
        COALESCE(SUM(total_runs), 0)::BIGINT AS runs, COUNT(*) FILTER (WHERE wide_runs = 0) AS balls,
        bool_or(player_dismissed IS NOT NULL AND player_dismissed <> '') AS ended_by_wicket
-FROM deliveries WHERE batsman IS NOT NULL AND non_striker IS NOT NULL GROUP BY 1, 2, 3, 4
+FROM (SELECT DISTINCT * FROM deliveries) WHERE batsman IS NOT NULL AND non_striker IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
 BATTER_VS_BOWLER_SQL = """
@@ -158,7 +171,7 @@ INNINGS_PROGRESSION_SQL = """
 WITH o AS (
   SELECT match_id, inning, "over", COALESCE(SUM(total_runs), 0)::BIGINT AS runs,
          COUNT(*) FILTER (WHERE player_dismissed IS NOT NULL AND player_dismissed <> '') AS wickets
-  FROM deliveries WHERE "over" IS NOT NULL GROUP BY 1, 2, 3)
+  FROM (SELECT DISTINCT * FROM deliveries) WHERE "over" IS NOT NULL GROUP BY 1, 2, 3)
 SELECT match_id, inning, "over", runs, wickets,
        SUM(runs) OVER w::BIGINT AS cumulative_runs, SUM(wickets) OVER w::BIGINT AS cumulative_wickets
 FROM o WINDOW w AS (PARTITION BY match_id, inning ORDER BY "over" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

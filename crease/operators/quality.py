@@ -185,8 +185,8 @@ def approx_distinct_players_by_season(deliveries: DataFrame, matches: DataFrame)
     from crease.operators.cleaning import match_seasons
 
     sketches = deliveries.groupBy("match_id").agg(
-        F.hll_sketch_agg("batsman", 12).alias("_bat"),
-        F.hll_sketch_agg("bowler", 12).alias("_bowl"),
+        F.hll_sketch_agg("batsman", 14).alias("_bat"),
+        F.hll_sketch_agg("bowler", 14).alias("_bowl"),
     )
     seasons = match_seasons(matches).withColumnRenamed("id", "match_id")
     per_season = sketches.join(seasons, "match_id").where(F.col("season").isNotNull()).groupBy("season").agg(

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -35,11 +36,20 @@ def commit(spark: SparkSession, root: str, step: int, attempt: str) -> None:
     ).parquet(f"{root}/{COMMITS}")
 
 
+def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet folder at `path`, or None if there is none; any other failure is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """One row per committed step with its chosen attempt, or None if none."""
-    try:
-        commits = spark.read.parquet(f"{root}/{COMMITS}")
-    except AnalysisException:
+    commits = _read(spark, f"{root}/{COMMITS}", "step long, attempt string")
+    if commits is None:
         return None
     return commits.groupBy("step").agg(F.max("attempt").alias("attempt"))
 
@@ -59,9 +69,8 @@ def read_committed(spark: SparkSession, root: str, name: str, schema: str, after
         chosen = chosen.where(F.col("step") > F.lit(int(after_step)))
     if upto_step is not None:
         chosen = chosen.where(F.col("step") <= F.lit(int(upto_step)))
-    try:
-        data = spark.read.parquet(f"{root}/{name}")
-    except AnalysisException:
+    data = _read(spark, f"{root}/{name}", StructType([*empty.schema]).add("step", "long").add("attempt", "string"))
+    if data is None:
         return empty
     return data.join(chosen, ["step", "attempt"], "left_semi").drop("step", "attempt")
 

@@ -19,7 +19,6 @@ bulk, one row per fixture.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -44,13 +43,6 @@ from crease.plans import attempts
 from crease.session import shared_dir
 
 
-# Layout of the fit's input, a function of its row count only: about a
-# million rows per partition. Each boosting iteration runs a few jobs over
-# every partition, so small inputs fit fastest in few partitions (measured:
-# 29k rows took 55 s in one partition and 74 s in six).
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
 @dataclass(frozen=True)
 class TreeSettings:
     """Gradient-boosted tree settings; the defaults are the production model."""
@@ -62,6 +54,10 @@ class TreeSettings:
     seed: int = 42
     test_share: float = 0.2
     checkpoint_interval: int = 10
+    # Tasks of each boosting step. Row subsampling is seeded per partition, so
+    # another number gives another, equally good model: set it once, for the
+    # size of cluster that retrains.
+    partitions: int = 4
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
@@ -99,32 +95,34 @@ def _estimator(settings: TreeSettings) -> Pipeline:
 
 
 def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
-                             settings: TreeSettings | None = None) -> DataFrame:
+                             settings: TreeSettings | None = None, retrain: bool = False) -> DataFrame:
     """Fit and save the winner model at `path`, or reuse the one already there.
 
+    With `retrain`, fit again from the present matches and commit that fit in
+    place of the earlier one, which stays on disk unread.
+
     Returns one row: train_rows, test_rows, accuracy_pct (hold-out accuracy
     in percent, 1 decimal).
     """
     settings = settings or TreeSettings()
     shared_dir(spark)  # checkpoints of the fit go to the shared folder
-    if model_exists(spark, path):
+    if model_exists(spark, path) and not retrain:
         return spark.read.parquet(f"{saved_fit(spark, path)}/summary")
     features = training_features(matches)
     split = stratified_split(features.select("id", "label"), settings.test_share, settings.seed)
-    rows = features.join(split.select("id", "is_test"), "id").checkpoint(eager=True)
+    rows = features.join(split.select("id", "is_test"), "id")
     # Row subsampling is seeded per partition, so the fit is reproducible
     # only if each partition holds the same rows in the same order on every
-    # run. Lay the rows out by a hash of the id into a number of partitions
-    # that depends on the data size (not on session settings), sort each by
-    # id, and cut the lineage there: the fit iterates over these rows many
-    # times, and the evaluation reuses them.
-    parts = max(1, math.ceil(rows.count() / ROWS_PER_TRAINING_PARTITION))
-    rows = rows.repartition(parts, "id").sortWithinPartitions("id").checkpoint(eager=True)
+    # run. Lay the rows out by a hash of the id, sort each partition by id, and
+    # cut the lineage there: the fit iterates over these rows many times, and
+    # the evaluation reuses them.
+    rows = rows.repartition(settings.partitions, "id").sortWithinPartitions("id").checkpoint(eager=True)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
     model = _estimator(settings).fit(train)
     attempt = attempts.new_attempt()
-    fit = attempts.attempt_path(path, "fit", 1, attempt)
+    step = (attempts.latest_step(spark, path) or 0) + 1
+    fit = attempts.attempt_path(path, "fit", step, attempt)
     model.save(f"{fit}/model")
     team_win_rates(matches).write.parquet(f"{fit}/team_rates")
     h2h_win_rates(matches).write.parquet(f"{fit}/pair_rates")
@@ -142,7 +140,7 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
         accuracy.select("accuracy_pct").scalar().alias("accuracy_pct"),
     ).select("c.train_rows", "c.test_rows", "accuracy_pct")
     summary.coalesce(1).write.parquet(f"{fit}/summary")
-    attempts.commit(spark, path, 1, attempt)
+    attempts.commit(spark, path, step, attempt)
     return spark.read.parquet(f"{saved_fit(spark, path)}/summary")
 
 

@@ -34,7 +34,7 @@ def _typed(raw: DataFrame, schema: T.StructType, required: list[str], table: str
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         v = text_value(F.col(f"`{f.name}`"))
-        cols.append((v if isinstance(f.dataType, T.StringType) else integer_value(v).cast(f.dataType)).alias(f.name))
+        cols.append((v if isinstance(f.dataType, T.StringType) else integer_value(v).try_cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 
@@ -45,6 +45,8 @@ def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "\u0000")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
+        .option("multiLine", "true")  # and such a field may hold line breaks
         .csv(path)
     )
 

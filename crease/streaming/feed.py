@@ -1,13 +1,12 @@
 """Structured Streaming over the ball-by-ball feed and the upload drop.
 
-Replays: the feed re-sends exact copies of rows shortly after the original.
-They are removed with `dropDuplicatesWithinWatermark` over all columns,
-with the watermark on the micro-batch arrival time rather than on
-received_at, because received_at is not ordered in the feed (late balls
-arrive weeks after their match). State therefore holds only the rows of the
-last `replay_window` of processing time, and no row is ever dropped as late.
-
-Running totals: each micro-batch's deduplicated rows are reduced to partial
+Replays: the feed re-sends exact copies of rows, sometimes long after the
+original and across restarts. Every batch therefore stores a digest of each row
+that it counted, and drops rows whose digest an earlier batch has stored. A copy
+shares its original's match_id, so a batch only reads the digests of the range of
+matches that it touches, and nothing is kept in the stream's own state.
+
+Running totals: each micro-batch's new rows are reduced to partial
 aggregates that `foreachBatch` writes into a fresh attempt folder for that
 batch, then commits (see `crease.plans.attempts`). The current totals are
 the fold of the committed partials, one attempt per batch. This is
@@ -34,7 +33,7 @@ from crease.plans import attempts
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
 from crease.session import shared_dir
 
-DEFAULT_REPLAY_WINDOW = "1 hour"
+SEEN = "match_id long, row_digest string"
 
 
 def single_file_glob(path: str) -> str:
@@ -57,15 +56,16 @@ def read_upload_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def without_replays(stream: DataFrame, replay_window: str = DEFAULT_REPLAY_WINDOW) -> DataFrame:
-    """Drop rows identical in every column to one seen within `replay_window`."""
-    cols = [c for c in DELIVERY_FEED_COLUMNS if c in stream.columns]
-    return (
-        stream.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", replay_window)
-        .dropDuplicatesWithinWatermark(cols)
-        .drop("_arrival")
-    )
+def new_rows(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """The distinct rows of `batch` that no batch before `batch_id` has counted, with their row_digest."""
+    columns = [c for c in DELIVERY_FEED_COLUMNS if c in batch.columns]
+    # Microseconds as a number: the JSON form of a timestamp is shorter than the timestamp.
+    exact = [F.unix_micros(c).alias(c) if c == "received_at" else F.col(c) for c in columns]
+    rows = batch.dropDuplicates(columns).withColumn("row_digest", F.sha2(F.to_json(F.struct(*exact)), 256))
+    first, last = batch.agg(F.min("match_id"), F.max("match_id")).first()
+    seen = attempts.read_committed(batch.sparkSession, state_dir, "seen", SEEN, upto_step=batch_id - 1)
+    seen = seen.where(F.col("match_id").between(first, last)).select("row_digest")
+    return rows.join(seen, "row_digest", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,12 @@ def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = attempts.new_attempt()
-        total.partial(batch).write.parquet(attempts.attempt_path(state_dir, "partials", batch_id, attempt))
+        rows = new_rows(batch, state_dir, batch_id).persist()
+        total.partial(rows).write.parquet(attempts.attempt_path(state_dir, "partials", batch_id, attempt))
+        digests = rows.select("match_id", "row_digest").repartitionByRange("match_id").sortWithinPartitions("match_id")
+        digests.write.parquet(attempts.attempt_path(state_dir, "seen", batch_id, attempt))
         attempts.commit(batch.sparkSession, state_dir, batch_id, attempt)
+        rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -240,14 +244,14 @@ BOWLING_TOTALS = RunningTotal(
 
 
 def keep_running_total(spark: SparkSession, source: str, total: RunningTotal, work_dir: str,
-                       replay_window: str = DEFAULT_REPLAY_WINDOW, max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> DataFrame:
     """Consume the feed at `source` into `total` and return the current totals.
 
     work_dir keeps the checkpoint and partials; calling again with the same
     work_dir resumes where the last run stopped and counts nothing twice.
     """
-    stream = without_replays(read_delivery_stream(spark, source, max_files_per_trigger), replay_window)
+    stream = read_delivery_stream(spark, source, max_files_per_trigger)
     query = start_running_total(stream, total, f"{work_dir}/state", f"{work_dir}/checkpoint", available_now)
     if available_now:
         query.awaitTermination()
