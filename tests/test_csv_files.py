@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from crease.operators.cleaning import clean_deliveries, clean_matches
@@ -10,6 +11,7 @@ from crease.plans import ingest
 from crease.schema import DELIVERY_COLUMNS, MATCH_COLUMNS
 from crease.sources.csv_files import read_csv_tables
 from crease.sources.tables import MissingColumnError, Tables
+from crease.sources.uploads import integer_value
 
 
 def test_exported_tables_read_back(spark, sf001, tmp_path):
@@ -44,3 +46,26 @@ def test_missing_required_column_fails_early(spark, tmp_path):
     (tmp_path / "d.csv").write_text("match_id,inning,over,batsman,bowler,total_runs\n1,1,1,a,b,0\n")
     with pytest.raises(MissingColumnError):
         read_csv_tables(spark, str(tmp_path / "m.csv"), str(tmp_path / "d.csv"))
+
+
+def test_oversized_and_unfinished_numbers_are_null(spark):
+    values = spark.createDataFrame([("3000000000",), ("99999999999999999999",), ("12.",), ("12.0",), ("-7",)], "x string")
+    got = [r[0] for r in values.select(integer_value(F.col("x")).try_cast("int")).collect()]
+    assert got == [None, None, None, 12, -7]
+
+
+def test_quotes_commas_and_line_breaks_survive_an_export(spark, tmp_path):
+    """Made-up venues with every character that CSV treats specially."""
+    import csv
+    import glob
+
+    from crease.plans.ingest import export_tables_csv, read_exported_csv
+    from crease.schema import DELIVERY_FEED_SCHEMA, MATCH_SCHEMA
+
+    venues = ['The "Oval", East', "back\\slash\\", "two\nlines", 'ends with "quote"']
+    rows = [tuple({"id": i, "season": 2010, "team1": "A", "team2": "B", "winner": "A", "win_by_runs": 1, "win_by_wickets": 0, "venue": v}.get(f.name) for f in MATCH_SCHEMA) for i, v in enumerate(venues)]
+    counts = export_tables_csv(spark, spark.createDataFrame(rows, MATCH_SCHEMA), spark.createDataFrame([], DELIVERY_FEED_SCHEMA), f"{tmp_path}/out")
+    assert {r["table_name"]: r["rows"] for r in counts.collect()} == {"matches": 4, "deliveries": 0}
+    assert sorted(r["venue"] for r in read_exported_csv(spark, f"{tmp_path}/out/matches").collect()) == sorted(venues)
+    found = [r["venue"] for p in glob.glob(f"{tmp_path}/out/matches/part-*") for r in csv.DictReader(open(p, newline=""))]
+    assert sorted(found) == sorted(venues)

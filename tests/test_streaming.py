@@ -169,3 +169,23 @@ def test_match_upserts_apply_files_in_any_order(spark, sf001, tmp_path):
     # Compacting the upload log to the latest row per id changes nothing.
     upserts.compact_match_uploads(spark, state)
     assert rows_of_spark(upserts.current_match_table(spark, t.matches, state)) == rows_of_spark(batch)
+
+
+def test_replay_long_after_its_original_counts_once(spark, tmp_path):
+    """A copy that a later run delivers, after a restart, changes no total."""
+    rows = [(1, 1, ball, f"batter {ball % 2}", "bowler", 4, ball) for ball in range(1, 7)]
+    names = ["match_id", "inning", "ball", "batsman", "bowler", "total_runs", "over"]
+    from crease.schema import DELIVERY_FEED_SCHEMA
+
+    def deliver(name, part):
+        full = [tuple(dict(zip(names, r)).get(f.name, "" if f.dataType.simpleString() == "string" else None) for f in DELIVERY_FEED_SCHEMA) for r in part]
+        spark.createDataFrame(full, DELIVERY_FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed/{name}")
+
+    def score():
+        total = feed.keep_running_total(spark, f"{tmp_path}/feed/*", feed.LIVE_INNINGS, f"{tmp_path}/work")
+        return [r["runs"] for r in total.collect()]
+
+    deliver("a", rows[:4])
+    assert score() == [16]
+    deliver("b", rows[2:] + rows[5:])
+    assert score() == [24]
