@@ -434,3 +434,23 @@ def match_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows that break a rule, with the rules they break."""
     t = _t(spark, data_dir)
     return quality.quarantine_matches(t.matches, t.deliveries)[1]
+
+
+# Archive and grounds -------------------------------------------------------------
+
+def read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive's whole CSV files: store the cleaned matches, return the balls with match details."""
+    matches, balls = ingest.read_archive(spark.read.parquet(f"{data_dir}/csv_files.parquet"))
+    matches.write.parquet(f"{fresh_dir(spark, 'archive')}/matches")
+    return balls
+
+
+def bowler_phase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balls, runs conceded, wickets and economy of every bowler in powerplay, middle and death overs."""
+    return matchups.bowler_phase_analysis(_t(spark, data_dir).deliveries)
+
+
+def venue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-innings scores and wins of the side batting first, for every venue."""
+    t = _t(spark, data_dir)
+    return matchups.venue_breakdown(t.matches, t.deliveries)

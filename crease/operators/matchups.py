@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.expr import count_when, is_bowler_wicket, non_empty, phase, phase_order, ratio, rnd, sum_long
-from crease.operators.cleaning import match_seasons
+from crease.functions.expr import count_when, is_bowler_wicket, is_decided, is_legal, non_empty, phase, phase_order, ratio, rnd, sum_long
+from crease.operators.cleaning import distinct_matches, match_seasons
 
 # What tells balls apart that share over, ball and arrival time.
 TIE_BREAKERS = [
@@ -65,6 +65,42 @@ def innings_progression(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def bowler_phase_analysis(deliveries: DataFrame) -> DataFrame:
+    """Balls, runs conceded, wickets and economy of every bowler in each innings phase.
+
+    Every fed row counts, replays included, so a bowler's phases add up to the
+    career line. balls are legal deliveries; economy divides by overs at 1
+    decimal, NULL without a legal ball.
+    """
+    agg = deliveries.where(F.col("bowler").isNotNull()).groupBy("bowler", phase().alias("phase"), phase_order().alias("phase_order")).agg(
+        count_when(is_legal()).alias("balls"), sum_long("total_runs").alias("runs_conceded"), count_when(is_bowler_wicket()).alias("wickets"),
+    )
+    return agg.withColumn("economy", rnd(ratio("runs_conceded", rnd(F.col("balls") / 6.0, 1)), 2))
+
+
+def venue_breakdown(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Matches, first-innings scores and how often the side batting first wins, for every venue.
+
+    Spacing in a venue's name does not matter. Balls become one row per match
+    and innings before they meet the match table.
+    """
+    name = F.trim(F.regexp_replace(F.regexp_replace("venue", " +", " "), " ,", ","))
+    played = distinct_matches(matches).select("id", name.alias("venue"), "winner").where("venue != ''")
+    innings = deliveries.where("inning in (1, 2)").groupBy("match_id", "inning", "batting_team").agg(sum_long("total_runs").alias("runs"))
+    scores = innings.groupBy("match_id").agg(
+        F.sum(F.when(F.col("inning") == 1, F.col("runs"))).alias("first"), F.sum(F.when(F.col("inning") == 2, F.col("runs"))).alias("second"),
+        F.collect_set(F.when(F.col("inning") == 1, F.col("batting_team"))).alias("batted_first"),
+    )
+    rows = played.join(scores, F.col("id") == F.col("match_id"), "left")
+    decided = is_decided() & F.col("first").isNotNull()
+    agg = rows.groupBy("venue").agg(
+        F.count(F.lit(1)).alias("matches"), rnd(F.avg("first"), 1).alias("avg_first_innings_score"),
+        F.max(F.greatest("first", "second")).alias("highest_score"), count_when(decided).alias("decided"),
+        count_when(decided & F.array_contains("batted_first", F.col("winner"))).alias("bat_first_wins"),
+    )
+    return agg.withColumn("bat_first_win_pct", rnd(ratio("bat_first_wins", "decided") * 100.0, 1))
+
+
 def season_phase_run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Balls, runs and runs per ball in each (season, innings phase).
 
@@ -190,7 +226,36 @@ SELECT season, phase, phase_order::INT AS phase_order, COUNT(*) AS balls, COALES
 FROM p GROUP BY 1, 2, 3
 """
 
+BOWLER_PHASE_ANALYSIS_SQL = """
+WITH a AS (
+  SELECT bowler, CASE WHEN "over" <= 6 THEN 'Powerplay (1-6)' WHEN "over" <= 15 THEN 'Middle (7-15)' ELSE 'Death (16-20)' END AS phase,
+         (CASE WHEN "over" <= 6 THEN 1 WHEN "over" <= 15 THEN 2 ELSE 3 END)::INT AS phase_order,
+         COUNT(*) FILTER (WHERE wide_runs = 0 AND noball_runs = 0) AS balls, SUM(total_runs)::BIGINT AS runs_conceded,
+         COUNT(*) FILTER (WHERE dismissal_kind IN ('caught', 'bowled', 'lbw', 'caught and bowled', 'stumped', 'hit wicket')) AS wickets
+  FROM deliveries WHERE bowler IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN balls > 0 THEN round_even(runs_conceded / (round_even(balls / 6 * 10, 0) / 10) * 100, 0) / 100 END AS economy FROM a
+"""
+
+VENUE_BREAKDOWN_SQL = """
+WITH m AS (
+  SELECT id, trim(replace(regexp_replace(ANY_VALUE(venue), ' +', ' ', 'g'), ' ,', ',')) AS venue, ANY_VALUE(winner) AS winner
+  FROM match_info GROUP BY id),
+s AS (
+  SELECT match_id, SUM(total_runs) FILTER (WHERE inning = 1) AS a, SUM(total_runs) FILTER (WHERE inning = 2) AS b,
+         list(DISTINCT batting_team) FILTER (WHERE inning = 1) AS sides
+  FROM deliveries GROUP BY 1),
+r AS (SELECT m.*, s.*, winner IS NOT NULL AND winner <> 'No Result' AND a IS NOT NULL AS done FROM m LEFT JOIN s ON id = match_id WHERE venue <> '')
+SELECT venue, COUNT(*) AS matches, round_even(AVG(a) * 10, 0) / 10 AS avg_first_innings_score, MAX(greatest(a, b))::BIGINT AS highest_score,
+       COUNT(*) FILTER (WHERE done) AS decided, COUNT(*) FILTER (WHERE done AND list_contains(sides, winner)) AS bat_first_wins,
+       CASE WHEN COUNT(*) FILTER (WHERE done) > 0
+            THEN round_even(COUNT(*) FILTER (WHERE done AND list_contains(sides, winner)) / COUNT(*) FILTER (WHERE done) * 100 * 10, 0) / 10 END
+         AS bat_first_win_pct
+FROM r GROUP BY venue
+"""
+
 REFERENCE_SQL = {
+    "bowler_phase_analysis": BOWLER_PHASE_ANALYSIS_SQL,
+    "venue_breakdown": VENUE_BREAKDOWN_SQL,
     "batter_vs_bowler": BATTER_VS_BOWLER_SQL,
     "innings_progression": INNINGS_PROGRESSION_SQL,
     "season_phase_run_rates": SEASON_PHASE_RUN_RATES_SQL,

@@ -69,3 +69,24 @@ def test_quotes_commas_and_line_breaks_survive_an_export(spark, tmp_path):
     assert sorted(r["venue"] for r in read_exported_csv(spark, f"{tmp_path}/out/matches").collect()) == sorted(venues)
     found = [r["venue"] for p in glob.glob(f"{tmp_path}/out/matches/part-*") for r in csv.DictReader(open(p, newline=""))]
     assert sorted(found) == sorted(venues)
+
+
+def test_whole_files_read_as_the_csv_module_does(spark, sf0001):
+    """Every ball and match of the archive, against Python's own CSV reader."""
+    import csv
+    import io
+
+    files = spark.read.parquet(f"{sf0001}/csv_files.parquet")
+    matches, balls = ingest.read_archive(files)
+    seen = {"matches": [], "deliveries": []}
+    for r in files.collect():
+        kind = "matches" if "/matches-" in r["file_name"] else "deliveries"
+        seen[kind] += csv.DictReader(io.StringIO(r["content"].removeprefix("﻿"), newline=""))
+    null = lambda x: None if x in ("", "NA", "None", "NaN") else x
+    want = sorted((int(float(m["id"])), null(m["venue"]) or "", null(m["city"]) or "") for m in seen["matches"])
+    assert sorted((m["id"], m["venue"] or "", m["city"] or "") for m in matches.collect()) == want
+    details = {i: venue for i, venue, _ in want}
+    want = sorted((int(float(b.get("match_id") or b["id"])), b["batsman"], null(b["fielder"]) or "") for b in seen["deliveries"])
+    got = balls.collect()
+    assert sorted((b["match_id"], b["batsman"], b["fielder"]) for b in got) == want
+    assert all((b["venue"] or "") == details.get(b["match_id"], "") for b in got)
