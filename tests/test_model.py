@@ -104,3 +104,15 @@ def test_accuracy_beats_the_majority_share(spark, tmp_path):
     shares = [r["count"] for r in held.groupBy("label").count().collect()]
     majority = 100.0 * max(shares) / sum(shares)
     assert summary.accuracy_pct > majority
+
+
+def test_retraining_replaces_the_saved_rates(spark, sf001, tmp_path):
+    """Fitted on early seasons, then again on all: the lookups follow."""
+    matches = Tables(spark, sf001).matches
+    path, few = str(tmp_path / "winner"), winner_model.TreeSettings(num_trees=2)
+    winner_model.train_match_winner_model(spark, matches.where("season <= 2012"), path, few)
+    before = rows_of_spark(winner_model.saved_lookups(spark, path)[0])
+    winner_model.train_match_winner_model(spark, matches, path, few)
+    assert rows_of_spark(winner_model.saved_lookups(spark, path)[0]) == before  # reused unless asked
+    winner_model.train_match_winner_model(spark, matches, path, few, retrain=True)
+    assert rows_of_spark(winner_model.saved_lookups(spark, path)[0]) == rows_of_spark(history.team_win_rates(matches)) != before
