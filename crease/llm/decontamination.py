@@ -27,6 +27,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,16 +113,22 @@ def _merged(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(x) for x in out]
 
 
+def _blocks(items: DataFrame, size: int, block_windows: int) -> list[DataFrame]:
+    """The windows of `items` in blocks of about `block_windows`."""
+    windows = stored(item_windows(items, size), "windows")
+    blocks = max(1, math.ceil(windows.count() / block_windows))
+    return [windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == k) for k in range(blocks)]
+
+
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """(doc_id, n_words, hits, items) for every row of `docs` (doc_id, text).
 
     hits are the stretches of words inside windows of `items` (item_id, text), as
     ordered, disjoint (begin, end) pairs; items the ids, as strings, whose windows occur.
     """
-    windows = stored(item_windows(items, size), "windows")
-    blocks = max(1, math.ceil(windows.count() / block_windows))
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    found = [_match(rows, windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == k)) for k in range(blocks)]
+    found = [_match(rows, block) for block in _blocks(items, size, block_windows)]
+    blocks = len(found)
     if blocks == 1:
         return found[0].drop("text_hash")
     # Each block has seen every row once: the hits of a row are brought together, copies stay apart by count.
@@ -138,14 +145,18 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, b
     return copies.select("doc_id", "n_words", disjoint("all_hits").alias("hits"), "items")
 
 
-def _match(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """The hits of one block of windows in every row."""
+def _index(rows: DataFrame, windows: DataFrame) -> Broadcast[WindowIndex]:
+    """One block of windows, by the word of each that is rarest in `rows`."""
     block: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
     for item, window in windows.toLocalIterator():  # bounded by the block's size
         block[tuple(window.encode().split(b" "))].append(item)
-    spark = rows.sparkSession
     counts = word_counts(rows, frozenset(word for window in block for word in window))
-    index = spark.sparkContext.broadcast(WindowIndex(dict(block), counts))
+    return rows.sparkSession.sparkContext.broadcast(WindowIndex(dict(block), counts))
+
+
+def _match(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """The hits of one block of windows in every row."""
+    index = _index(rows, windows)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = index.value
@@ -167,7 +178,16 @@ def _match(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).transform(with_package).mapInArrow(match, schema)
 
 
-def without_benchmarks(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """`docs` without the documents that contain a window of `items`."""
-    hit = contamination(docs, items, size).where(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id"))
-    return docs.join(stored(hit.distinct(), "contaminated"), F.col("doc_id") == F.col("hit_id"), "left_anti")
+def without_benchmarks(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """`docs` without the rows whose text contains a window of `items`; each row is judged by its own text."""
+    kept = docs
+    for block in _blocks(items, size, block_windows):
+        index = _index(docs, block)
+
+        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            own = index.value
+            for batch in batches:
+                yield batch.filter(pa.array([next(own.hits(words_of(x)), None) is None for x in batch.column("text").to_pylist()], pa.bool_()))
+
+        kept = kept.transform(with_package).mapInArrow(clean, docs.schema)
+    return kept
