@@ -197,7 +197,11 @@ def _predict(docs: DataFrame, model: KneserNey) -> DataFrame:
 
 
 def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """`docs` (text and other columns) without the text, with lang_pred, score, entropy and accepted."""
+    """`docs` (text and other columns) without the text, with lang_pred, score, entropy and accepted.
+
+    Columns that already have one of these names are replaced.
+    """
+    docs = docs.drop("lang_pred", "score", "entropy", "accepted")
     model = train(training)
     if model is None:
         return docs.drop("text").select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("entropy"), F.lit(False).alias("accepted"))

@@ -255,5 +255,5 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius:
 
     Rows that repeat that doc_id are kept or dropped together, as are null ids.
     """
-    found = near_duplicates(docs, words, radius).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(stored(found, "copies"), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    copies = stored(near_duplicates(docs, words, radius).where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")

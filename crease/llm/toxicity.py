@@ -6,7 +6,7 @@ identity term is swapped for another of its kind, and training penalises any
 difference between the scores of the two, so such terms end up without weight of
 their own.
 
-Features are the beginnings of words (three to six letters, and whole short
+Features are the beginnings of words (four and five letters, and whole short
 words). How often each occurs in toxic and in other texts is counted over all
 labelled training documents; the features that separate them best are kept. The
 weights are then fitted on a sample of at most `SAMPLE_DOCS` of these documents.

@@ -129,6 +129,9 @@ def test_simhash_components(docs, texts):
     got = {r["doc_id"]: (r["bits"] % (1 << 64), r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
     low = linked(bits)
     assert got == {i: (bits[i], low[i]) for i in texts}
+    named = docs.selectExpr("source as component_id", "doc_id", "text", "lang as copy_id", "n_chars as bits")
+    kept = simhash.without_near_duplicates(named)
+    assert kept.columns == named.columns and {r["doc_id"] for r in kept.collect()} == set(low.values())
 
 
 @pytest.mark.parametrize("place_rows", [8, 1 << 15])
@@ -168,12 +171,13 @@ def test_line_rules_clean_and_reject(spark):
     assert sorted(map(tuple, cleaned.collect())) == [(1, good, "x"), (2, good, "x")]
 
 
-def test_web_archive_round_trip(spark):
+@pytest.mark.parametrize("ways", [2, 256])
+def test_web_archive_round_trip(spark, ways):
     r = random.Random(5)
     pages = [(i, f"http://{r.choice('abc')}.example.org/p{r.randint(0, 9)}", r.choice([None, "", "same", f"<p>é {i}</p>" * 50])) for i in range(200)]
     pages += [(500, None, "x"), (501, "http://[broken", "tab\tand\r\n\r\nlines")]
     runs = web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7), fresh_dir(spark, "warc"))
-    rows = web_archive.read_captures(web_archive.capture_history(runs, merges=3)).collect()
+    rows = web_archive.read_captures(web_archive.capture_history(runs, parts=3, ways=ways)).collect()
     last = {}
     for i, _, html in pages:
         last[html or ""] = max(i, last.get(html or "", i))
@@ -185,6 +189,18 @@ def test_web_archive_round_trip(spark):
     assert order == sorted(order) and len(order) == len(pages)
 
 
+def test_captures_of_one_url_fill_several_parts(spark):
+    pages = [(i if i else None, "http://example.org/", f"{i % 50}", "2020-01-01") for i in range(2000)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string, last string").repartition(4)
+    history = web_archive.capture_history(web_archive.write_archives(docs, fresh_dir(spark, "warc"), "last"), parts=8)
+    ids = [r["page_id"] for r in history.orderBy("part", "place").collect()]
+    assert ids == [None, *range(1, 2000)]  # a page without an id sorts first
+    sizes = [r["count"] for r in history.groupBy("part").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 1000
+    alone = web_archive.read_captures(history).where("page_id is null").first()
+    assert (alone["record_type"], alone["refers_to"]) == ("response", None)
+
+
 def test_loser_tree_merges_like_sorting():
     r = random.Random(6)
     for k in range(9):
@@ -215,6 +231,10 @@ def test_contamination(spark, block_windows):
         assert r["n_words"] == len(words) and list(r["items"]) == sorted(found)
         assert {x for h in r["hits"] for x in range(h["begin"], h["end"])} == hit
     assert got.count() == len(rows)
+    named = docs.selectExpr("doc_id as hit_id", "nullif(doc_id, 0) as doc_id", "text", "'x' as items")
+    kept = decontamination.without_benchmarks(named, spark.createDataFrame(items, "item_id long, text string"), block_windows=block_windows)
+    assert kept.columns == named.columns
+    assert sorted(r["hit_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in got.collect() if not r["hits"])
 
 
 # Invented people and numbers; the cards are test numbers of no bank.
@@ -267,7 +287,8 @@ def test_language_models_tell_languages_apart(spark):
     total = np.exp(model.log_probabilities(every)).reshape(len(contexts), len(letters), -1).sum(1)
     assert np.all(total <= 1 + 1e-9) and np.all(total > 0.9)  # the rest is for letters never seen
     asked = [(i, lang, text(lang)) for i, lang in enumerate(list(stems) * 10)] + [(90, "und", None), (91, "und", "12 !?")]
-    got = language_id.identify(spark.createDataFrame(asked, "doc_id long, lang string, text string"), spark.createDataFrame(train, "text string, lang string"))
+    rows = spark.createDataFrame(asked, "doc_id long, lang string, text string").selectExpr("*", "'x' as score", "1 as accepted")
+    got = language_id.identify(rows, spark.createDataFrame(train, "text string, lang string"))
     assert all(r["lang_pred"] == r["lang"] and 0 <= r["score"] <= 1 for r in got.collect())
 
 
