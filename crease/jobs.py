@@ -338,6 +338,11 @@ def upsert_match_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upsert_match_uploads(spark, t.matches, t.uploads, fresh_dir(spark, "match-table"))
 
 
+def unify_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a player's name with the one chosen; stores the balls under the chosen names."""
+    return ingest.unify_player_names(spark, _t(spark, data_dir).deliveries, fresh_dir(spark, "player-names"))
+
+
 def clean_and_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both cleaned tables, the balls by season; returns the stored balls."""
     t = _t(spark, data_dir)

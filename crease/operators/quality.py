@@ -162,13 +162,16 @@ def orphan_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def late_deliveries(deliveries: DataFrame, lag_hours: float = 6.0) -> DataFrame:
     """Balls received more than `lag_hours` after their match's first ball.
 
-    The first arrival per match is a window over that match's balls, a
-    bounded group (one match), so the window needs one shuffle by match.
+    First and last arrivals are aggregated per match; only the balls of matches
+    that took longer than the lag are looked at one by one.
     """
-    first = F.min("received_at").over(Window.partitionBy("match_id"))
-    d = deliveries.withColumn("first_received_at", first)
-    gap_us = F.unix_micros("received_at") - F.unix_micros("first_received_at")
     lag_us = int(lag_hours * 3600 * 1_000_000)
+    spans = deliveries.groupBy(F.col("match_id").alias("_id")).agg(
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("_last")
+    )
+    slow = spans.where(F.unix_micros("_last") - F.unix_micros("first_received_at") > F.lit(lag_us))
+    d = deliveries.join(slow, F.col("match_id").eqNullSafe(F.col("_id")))
+    gap_us = F.unix_micros("received_at") - F.unix_micros("first_received_at")
     return d.where(gap_us > F.lit(lag_us)).select(
         "match_id", "inning", "over", "ball", "batsman", "total_runs", "received_at", "first_received_at",
         F.floor(gap_us / F.lit(60_000_000)).cast("long").alias("delay_minutes"),
