@@ -251,9 +251,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """`docs` with one document of each component: that with the smallest doc_id.
+    """`docs` with one row of each component: that with the smallest doc_id.
 
-    Rows that repeat that doc_id are kept or dropped together, as are null ids.
+    Rows are told apart by their place in the table, so repeated rows and rows
+    without an id are copies like any others. Null ids stay only among themselves.
     """
-    copies = stored(near_duplicates(docs, words, radius).where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    # Stored, so that every later read finds the same numbers.
+    rows = stored(docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row")), "numbered-rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("own.text").alias("text")), words, radius)
+    members = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "own.doc_id"), "row")
+    members = stored(members, "members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("kept"), F.count("*").alias("n"))
+    copies = stored(members.join(kept.where("n > 1"), "component_id").where("row != kept").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("own.*")

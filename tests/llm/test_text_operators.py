@@ -134,6 +134,12 @@ def test_simhash_components(docs, texts):
     assert kept.columns == named.columns and {r["doc_id"] for r in kept.collect()} == set(low.values())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, prose(1, 80)), (1, prose(1, 80)), (None, prose(1, 80)), (None, prose(2, 80)), (None, prose(2, 80)), (2, None), (3, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS row"))
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted(["", prose(1, 80), prose(2, 80)])
+
+
 @pytest.mark.parametrize("place_rows", [8, 1 << 15])
 def test_simhash_links_in_crowded_places(spark, place_rows):
     """Chains of fingerprints a few bits apart, with places small enough to be cut into parts."""
