@@ -261,6 +261,7 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius:
     found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("own.text").alias("text")), words, radius)
     members = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "own.doc_id"), "row")
     members = stored(members, "members")
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("kept"), F.count("*").alias("n"))
-    copies = stored(members.join(kept.where("n > 1"), "component_id").where("row != kept").select("row"), "copies")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
+    # By row, not by component, of which one may hold a large part of the table.
+    copies = stored(members.join(kept, "row", "left_anti").select("row"), "copies")
     return rows.join(copies, "row", "left_anti").select("own.*")
