@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, filters, history, matchups, overview, quality, teams
+from crease.operators import batting, bowling, filters, history, matchups, overview, quality, standings, teams
 from crease.plans import ingest, winner_model
 from crease.session import fresh_dir, shared_dir
 from crease.sources.tables import Tables, table_path
@@ -282,6 +282,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return winner_model.feature_importance(spark, _trained(spark, data_dir))
 
 
+def retrain_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the winner model anew with the uploaded results; each fixture's forecast before and after."""
+    matches = upsert_match_uploads(spark, data_dir)
+    before = score_upcoming_fixtures(spark, data_dir)
+    path = f"{model_path(spark, data_dir)}-with-uploads"
+    return winner_model.retrain_and_compare(spark, matches, _t(spark, data_dir).fixtures, path, before)
+
+
+def simulate_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected points and chance of finishing first, for every team of the coming seasons."""
+    chances = score_upcoming_fixtures(spark, data_dir).select("fixture_id", "team1_win_pct")
+    fixtures = _t(spark, data_dir).fixtures.select("fixture_id", "season", "team1", "team2").join(chances, "fixture_id")
+    return standings.simulate_points_table(upsert_match_uploads(spark, data_dir), fixtures)
+
+
 # Data quality ------------------------------------------------------------------
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,6 +353,13 @@ def upsert_match_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upsert_match_uploads(spark, t.matches, t.uploads, fresh_dir(spark, "match-table"))
 
 
+def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both tables with every uploaded file applied, in place of the earlier ones; totals per season."""
+    t = _t(spark, data_dir)
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return ingest.refresh_stored_tables(spark, t.matches, t.deliveries, t.uploads, f"{shared_dir(spark)}/stored-tables-{digest}", replace=True)
+
+
 def unify_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a player's name with the one chosen; stores the balls under the chosen names."""
     return ingest.unify_player_names(spark, _t(spark, data_dir).deliveries, fresh_dir(spark, "player-names"))

@@ -54,7 +54,7 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     return commits.groupBy("step").agg(F.max("attempt").alias("attempt"))
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: str, after_step: int | None = None,
+def read_committed(spark: SparkSession, root: str, name: str, schema: str | StructType, after_step: int | None = None,
                    upto_step: int | None = None) -> DataFrame:
     """The outputs `name` of every committed step (chosen attempts only).
 

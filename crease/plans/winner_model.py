@@ -19,6 +19,7 @@ bulk, one row per fixture.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -42,6 +43,8 @@ from crease.functions.expr import rnd
 from crease.plans import attempts
 from crease.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -195,6 +198,21 @@ def score_fixtures(spark: SparkSession, fixtures: DataFrame, path: str) -> DataF
     )
 
 
+def retrain_and_compare(spark: SparkSession, matches: DataFrame, fixtures: DataFrame, path: str, before: DataFrame,
+                        settings: TreeSettings | None = None) -> DataFrame:
+    """Fit the model at `path` anew on `matches`; how each fixture's forecast moves from `before`.
+
+    `before` holds the earlier forecasts (fixture_id, team1_win_pct). The new
+    hold-out accuracy is logged, and saved with the fit.
+    """
+    summary = train_match_winner_model(spark, matches, path, settings, retrain=True).first()
+    log.info("winner model fitted on %s matches: %s %% right of %s held out", *(summary[c] for c in ("train_rows", "accuracy_pct", "test_rows")))
+    old = before.select("fixture_id", F.col("team1_win_pct").alias("old_team1_win_pct"))
+    return score_fixtures(spark, fixtures, path).join(old, "fixture_id").select(
+        "fixture_id", "t1_win_rate", "t2_win_rate", "h2h_win_rate", "old_team1_win_pct", F.col("team1_win_pct").alias("new_team1_win_pct")
+    )
+
+
 def win_probability_bands(scored: DataFrame, low: float = 40.0, high: float = 60.0) -> DataFrame:
     """Gauge view: two rows per fixture with distance from 50 and a band."""
     sides = scored.select(

@@ -30,6 +30,11 @@ MATCH_SCHEMA = T.StructType(
     ]
 )
 
+# Match rows of uploaded files, with what decides which upload of an id is the latest.
+UPLOADED_MATCH_SCHEMA = T.StructType(
+    [*MATCH_SCHEMA, T.StructField("line_id", T.LongType()), T.StructField("uploaded_at", T.TimestampType())]
+)
+
 # Ball-by-ball columns as the scoring files carry them; the live feed adds
 # received_at (see DELIVERY_FEED_SCHEMA).
 DELIVERY_SCHEMA = T.StructType(

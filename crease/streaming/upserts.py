@@ -23,16 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from crease.operators.cleaning import clean_matches, distinct_matches
 from crease.plans import attempts
 from crease.plans.ingest import merge_match_uploads, parsed_match_uploads
-from crease.schema import MATCH_COLUMNS, UPLOAD_SCHEMA
+from crease.schema import MATCH_COLUMNS, UPLOAD_SCHEMA, UPLOADED_MATCH_SCHEMA
 from crease.sources.uploads import MATCH_FILES
 from crease.streaming.feed import read_upload_stream
 
 UPLOAD_DDL = "line_id long, file_name string, line_no int, line string, uploaded_at timestamp"
-LOG_DDL = (
-    "id long, season int, city string, date string, team1 string, team2 string, toss_winner string, "
-    "toss_decision string, result string, dl_applied int, winner string, win_by_runs int, win_by_wickets int, "
-    "player_of_match string, venue string, umpire1 string, umpire2 string, line_id long, uploaded_at timestamp"
-)
 QUARANTINE_DDL = (
     "line_id long, file_name string, line_no int, uploaded_at timestamp, line string, reason string"
 )
@@ -64,7 +59,7 @@ def start_match_upserts(spark: SparkSession, source: str, state_dir: str, checkp
             return attempts.attempt_path(state_dir, name, batch_id, attempt)
 
         batch.where(F.col("line_no") == 1).write.parquet(out("headers"))
-        rows.select(*MATCH_COLUMNS, "line_id", "uploaded_at").write.parquet(out("log"))
+        rows.select(UPLOADED_MATCH_SCHEMA.fieldNames()).write.parquet(out("log"))
         rejects.where(no_header).select(*UPLOAD_SCHEMA.fieldNames()).write.parquet(out("pending"))
         rejects.where(~no_header).write.parquet(out("quarantine"))
         attempts.commit(session, state_dir, batch_id, attempt)
@@ -80,7 +75,7 @@ def _upload_log(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int | N
     last = attempts.latest_step(spark, state_dir)
     snapshots = f"{state_dir}/snapshots"
     covered = attempts.latest_step(spark, snapshots)
-    log = attempts.read_committed(spark, state_dir, "log", LOG_DDL, after_step=covered, upto_step=last)
+    log = attempts.read_committed(spark, state_dir, "log", UPLOADED_MATCH_SCHEMA, after_step=covered, upto_step=last)
     if covered is not None:
         log = spark.read.parquet(attempts.latest_committed_path(spark, snapshots, "log")).unionByName(log)
     return log, last

@@ -116,3 +116,10 @@ def test_retraining_replaces_the_saved_rates(spark, sf001, tmp_path):
     assert rows_of_spark(winner_model.saved_lookups(spark, path)[0]) == before  # reused unless asked
     winner_model.train_match_winner_model(spark, matches, path, few, retrain=True)
     assert rows_of_spark(winner_model.saved_lookups(spark, path)[0]) == rows_of_spark(history.team_win_rates(matches)) != before
+
+
+def test_forecasts_stay_without_new_results(spark, sf001, trained, tmp_path):
+    t, path, _ = trained
+    before = winner_model.score_fixtures(spark, t.fixtures, path)
+    moved = winner_model.retrain_and_compare(spark, t.matches, t.fixtures, str(tmp_path / "new"), before, SMALL).collect()
+    assert moved and all(r.old_team1_win_pct == r.new_team1_win_pct for r in moved)
