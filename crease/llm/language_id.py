@@ -9,8 +9,8 @@ character scores a text in all languages.
 
 The language with the lowest cross-entropy per character wins. `accepted` tells
 whether that figure is usual for the language: within `MAX_DEVIATIONS` standard
-deviations of documents of the language, measured on a sample of at most
-`CALIBRATION_DOCS` training documents.
+deviations of the mean over all training documents of the language. A language
+with few of them borrows from the deviation that all languages have in common.
 
 Letters are compared in lower case and everything else counts as a space. A null
 text, or one without letters, is `und` with score 0. Without any training
@@ -33,7 +33,6 @@ from crease.llm.workers import with_package
 ORDER = 3
 BITS = np.int64(21)  # of a code point
 CHUNK_CHARS = 1 << 20
-CALIBRATION_DOCS = 2000
 MAX_DEVIATIONS = 6.0
 UNKNOWN = "und"
 SPACE = 32
@@ -196,6 +195,28 @@ def _predict(docs: DataFrame, model: KneserNey) -> DataFrame:
     return docs.transform(with_package).mapInArrow(score, StructType([*schema, *PREDICTED]))
 
 
+def usual_limits(training: DataFrame, model: KneserNey) -> dict[str, float]:
+    """The highest usual entropy of each language, from every row of `training` (text, lang) under its own language's model."""
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        place = {lang: k for k, lang in enumerate(own.langs)}
+        for batch in batches:
+            # A language without any letter has no model, and its texts no entropy.
+            at = np.array([place.get(lang, 0) for lang in batch.column(1).to_pylist()], np.int64)
+            entropy = own.entropies(batch.column(0).to_pylist())[np.arange(len(at)), at]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(entropy, from_pandas=True)], ["lang", "entropy"])
+
+    measured = training.where("lang is not null").select("text", "lang").transform(with_package).mapInArrow(measure, "lang string, entropy double")
+    usual = measured.where("entropy is not null").groupBy("lang").agg(F.count("*"), F.avg("entropy"), F.var_pop("entropy")).collect()
+    # One imagined document with the common variance: it decides for a single document and hardly counts among many.
+    common = sum(n * variance for _, n, _, variance in usual) / max(1, sum(n - 1 for _, n, _, _ in usual))
+    deviations = {lang: np.sqrt(variance + common / n) for lang, n, _, variance in usual}
+    # Where no two documents differ, nothing is known to be unusual.
+    return {lang: float(mean + MAX_DEVIATIONS * deviations[lang]) if deviations[lang] > 0 else float("inf") for lang, _, mean, _ in usual}
+
+
 def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
     """`docs` (text and other columns) without the text, with lang_pred, score, entropy and accepted.
 
@@ -205,9 +226,7 @@ def identify(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = train(training)
     if model is None:
         return docs.drop("text").select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("entropy"), F.lit(False).alias("accepted"))
-    sample = training.select("text").orderBy(F.xxhash64("text")).limit(CALIBRATION_DOCS)
-    usual = _predict(sample, model).where("entropy is not null").groupBy("lang_pred").agg(F.avg("entropy"), F.coalesce(F.stddev("entropy"), F.lit(0.0)))
-    limits = {lang: mean + MAX_DEVIATIONS * deviation for lang, mean, deviation in usual.collect()}
+    limits = usual_limits(training, model)
     limit = F.lit(None).cast("double")
     for lang, most in limits.items():
         limit = F.when(F.col("lang_pred") == lang, most).otherwise(limit)

@@ -298,6 +298,17 @@ def test_language_models_tell_languages_apart(spark):
     assert all(r["lang_pred"] == r["lang"] and 0 <= r["score"] <= 1 for r in got.collect())
 
 
+def test_rare_languages_are_accepted_beside_many_copies(spark):
+    """Invented languages: one text fills most of the training rows, and the others have few or one."""
+    stems = {"xx": ("ka", "lo", "mi"), "yy": ("str", "ent", "ung"), "zz": ("é", "ou", "que")}
+    r = random.Random(11)
+    text = lambda lang: " ".join("".join(r.choices(stems[lang], k=3)) for _ in range(300))
+    train = [(text("xx"), "xx")] * 3000 + [(text("xx"), "xx") for _ in range(300)] + [(text("yy"), "yy") for _ in range(5)] + [(text("zz"), "zz"), ("12", "none")]
+    asked = [(lang, text(lang)) for lang in stems for _ in range(10)] + [("odd", "kkkk aaaa llll " * 20)]
+    got = language_id.identify(spark.createDataFrame(asked, "lang string, text string"), spark.createDataFrame(train, "text string, lang string")).collect()
+    assert [(x["lang"], x["accepted"]) for x in got] == [(lang, lang != "odd") for lang, _ in asked]
+
+
 def test_toxicity_ignores_group_names(spark):
     """Invented comments in which a group name goes with abuse in training; a neutral mention must not score."""
     r = random.Random(8)
