@@ -49,7 +49,7 @@ CANDIDATES = (
     (0, re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+ ?[\[({] ?(?:at|AT|@) ?[\])}] ?[\w-]{1,63}+(?: ?(?:[\[({] ?(?:dot|DOT|\.) ?[\])}]|\.) ?[\w-]{2,63}+){1,4}")),
     (1, re.compile(r"(?<![\w.])(?:[0-9]{1,3}\[?\.\]?){3}[0-9]{1,3}(?![\w])")),
     (2, re.compile(r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")),
-    (3, re.compile(r"(?:(?<![\w+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|(?<![0-9])[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")),
+    (3, re.compile(r"(?:(?<![\w+])(?:\+[0-9]{1,3}[ .-]?|1[ .-]))?(?:\([0-9]{2,4}\)|(?<![0-9])[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")),
 )
 STRICT = (
     re.compile(r"[\w.%+-]+ ?[\[({] ?(?:at|AT|@) ?[\])}] ?[\w-]+(?: ?[\[({] ?(?:dot|DOT|\.) ?[\])}] ?[\w-]+)+"),
@@ -62,6 +62,10 @@ TOP_LEVEL_DOMAINS = frozenset("com org net edu gov io info biz co uk de fr es it
 CARD_ISSUERS = ("4", "51", "52", "53", "54", "55", "22", "23", "24", "25", "26", "27", "35", "36", "38", "60", "62", "64", "65")
 PRIVATE_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "224.", "255.")
 CALLING_CODES = ("1", "7", "2", "3", "4", "5", "6", "8", "9")
+# Phone numbers as written within a country: three, three and four digits, or a trunk prefix of 0 and two groups.
+NATIONAL = re.compile(r"(?:1[ .-])?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}|(?:\(0[0-9]{1,3}\)|0[0-9]{1,3})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}")
+# Their digits: an area code of North America, or a trunk prefix.
+AREA_CODES = re.compile(r"1?[2-9](?!11)[0-9]{9}|0[1-9][0-9]{7,9}")
 CUES = (
     re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|correo|courriel|kontakt)\b"),
     re.compile(r"(?i)\b(?:ip|address|host|server|login|client|visitor|adresse)\b"),
@@ -69,6 +73,8 @@ CUES = (
     re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono|whatsapp|sms)\b"),
 )
 OTHER_NUMBERS = re.compile(r"(?i)\b(?:version|release|isbn|issn|order|invoice|serial|part|section|chapter|doi)\b\W*$")
+# What shows that a number goes on before or behind a span.
+LONGER_BEFORE, LONGER_AFTER = re.compile(r"(?:[A-Za-z0-9_+]|[0-9][.-])$"), re.compile(r"[.-]?[0-9]")
 CONTEXT_CHARS = 40
 
 
@@ -129,9 +135,17 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
     elif kind == 2:
         known = _vote(own.startswith(CARD_ISSUERS), True)
     else:
-        known = _vote(own[0] == "+" and digits.startswith(CALLING_CODES), own[0] != "+")
+        known = _vote(digits.startswith(CALLING_CODES), False)
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS // 2]
     context = _vote(bool(CUES[kind].search(before) or CUES[kind].search(after)), bool(OTHER_NUMBERS.search(before)))
+    if kind == 3 and own[0] != "+":
+        # Neither a piece of something longer nor a number that is named otherwise will do.
+        longer = own[0] != "(" and LONGER_BEFORE.search(before) or LONGER_AFTER.match(after) or STRICT[1].fullmatch(own)
+        whole = not (longer or OTHER_NUMBERS.search(before))
+        # Countries group their numbers in many ways: beside a cue, any will do.
+        called = context > 0 and 9 <= len(digits) <= 11
+        strict = _vote(whole and (called or bool(NATIONAL.fullmatch(own))), True)
+        known = _vote(whole and (called or bool(AREA_CODES.fullmatch(digits))), True)
     return strict, known, context, int(len(digits) > 10), int(len(own) > len(digits))
 
 

@@ -270,6 +270,21 @@ def test_supervision_adds_hidden_neighbours_and_redacts(spark):
     assert "4539148803436468" in redacted[2]  # fails its check digit
 
 
+def test_phone_numbers_without_a_calling_code(spark):
+    """Invented numbers, as written within a country, beside longer numbers and ones of another kind."""
+    phones = [
+        "call (555) 010-9999", "lunch 555-010-9999 ok", "tel 020 7946 0958.", "phone 1-800-555-0100", "mobile 0412 345 678", "teléfono 912 345 678",
+    ]
+    others = ["order 555-010-9999", "call 978-316-1484-10", "sum 912 345 678", "call volume 12 000 000", "call 4539 1488 0343 6468", "in 1999 2000 2001"]
+    hosts, abroad = ["call host 1.163.178.142", "at 55.63.178.142"], ["x +1 (555) 010-9999"]
+    for more in ([], hosts * 500, abroad * 500, others * 500):
+        docs = spark.createDataFrame(list(enumerate([*phones, *others, *hosts, *more])), "doc_id long, text string")
+        found = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).where("doc_id < 14").collect()}
+        assert all("<PHONE>" in found[i] and not re.search("[0-9]", found[i]) for i in range(6))
+        assert [found[i] for i in range(6, 12)] == others
+        assert [found[i] for i in (12, 13)] == ["call host <IP>", "at <IP>"]
+
+
 def test_votes_alone_reveal_reliable_labelers():
     r = np.random.default_rng(0)
     real = r.random(5000) < 0.3
