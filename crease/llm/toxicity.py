@@ -10,6 +10,8 @@ Features are the beginnings of words (four and five letters, and whole short
 words). How often each occurs in toxic and in other texts is counted over all
 labelled training documents; the features that separate them best are kept. The
 weights are then fitted on a sample of at most `SAMPLE_DOCS` of these documents.
+Toxic and other texts are drawn separately, so that rare ones are not missed, and
+the bias is then set right for their shares in all labels.
 
 A null or empty text scores as one without any feature. Without labels of both
 kinds every score is 0.
@@ -69,8 +71,8 @@ def swapped(words: set[str]) -> set[str]:
     return {SWAPPED.get(w, w) for w in words}
 
 
-def separating_features(labelled: DataFrame, most: int = MAX_FEATURES) -> list[str]:
-    """The features that best tell toxic texts of `labelled` (text, toxic) from others."""
+def separating_features(labelled: DataFrame, n: dict[int, int], most: int = MAX_FEATURES) -> list[str]:
+    """The features that best tell toxic texts of `labelled` (text, toxic) from others; `n` rows have each label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
@@ -82,10 +84,6 @@ def separating_features(labelled: DataFrame, most: int = MAX_FEATURES) -> list[s
             [pa.array(names, pa.string()), *(pa.array([seen[k][x] for x in names], pa.int64()) for k in (0, 1))], ["feature", "clean", "toxic"]
         )
 
-    sizes = labelled.groupBy("toxic").count().collect()
-    n = {row["toxic"]: row["count"] for row in sizes}
-    if len(n) < 2:
-        return []
     counts = labelled.transform(with_package).mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     p, q = F.col("toxic") / n[1], F.col("clean") / n[0]
     both = (F.col("toxic") + F.col("clean")) / (n[0] + n[1])
@@ -133,9 +131,12 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> ToxicityModel | None:
     """A model from `docs` (doc_id, text) with a 0 or 1 in `labels` (doc_id, toxic); None without both kinds."""
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    n = labels.count()
-    labelled = docs.select("doc_id", "text").join(F.broadcast(labels) if n <= BROADCAST_LABELS else labels, "doc_id")
-    model = ToxicityModel(separating_features(labelled.select("text", "toxic")))
+    small = labels.count() <= BROADCAST_LABELS
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels) if small else labels, "doc_id")
+    n = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return None
+    model = ToxicityModel(separating_features(labelled.select("text", "toxic"), n))
     if not model.names:
         return None
     for term in SWAPPED:  # so that the penalty can act on them
@@ -152,12 +153,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Toxi
             lists = [pa.array([own.present(f(w)) for w in words], pa.list_(pa.int32())) for f in (set, swapped)]
             yield pa.RecordBatch.from_arrays([*lists, batch.column(1)], ["own", "twin", "toxic"])
 
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, 0.9 * sample / max(n, 1))).limit(sample)
+    # Half the sample for each label; what one does not fill goes to the other.
+    most = {k: max(sample // 2, sample - n[1 - k]) for k in n}
+    part = {k: 1.0 if n[k] <= most[k] else 0.9 * most[k] / n[k] for k in n}
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]) * (1 << 40)
+    chosen = labelled.where(drawn).limit(sample)
     rows = chosen.select("text", "toxic").transform(with_package).mapInArrow(vectors, "own array<int>, twin array<int>, toxic int").toArrow().to_pydict()
     toxic = np.array(rows["toxic"], float)
     if not 0 < toxic.mean() < 1:
         return None
     model.fit(toxic, rows["own"], rows["twin"])
+    model.bias += np.log(n[1] / n[0]) - np.log(toxic.sum() / (1 - toxic).sum())
     return model
 
 

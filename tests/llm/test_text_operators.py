@@ -338,6 +338,17 @@ def test_toxicity_ignores_group_names(spark):
     assert toxicity.train(docs, labels.where("toxic = 0")) is None
 
 
+def test_rare_toxic_labels_are_learnt_from_a_small_sample(spark):
+    """Invented comments, of which one in a thousand is toxic."""
+    r = random.Random(12)
+    filler = lambda: " ".join(r.choices("walk house green table music paper early train window lamp".split(), k=12))
+    rows = [(i, filler() + " blargh" * (i % 1000 == 0), int(i % 1000 == 0)) for i in range(10_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"), sample=400)
+    assert model.score(f"{filler()} blargh") > 0.3
+    assert np.mean([model.score(text) for _, text, _ in rows]) < 0.01
+
+
 def test_shards_are_even_and_gapless(spark):
     r = random.Random(9)
     rows = [(i, "same text" if i % 3 == 0 else r.choice([None, "", prose(i, r.randint(1, 60))])) for i in range(3000)] + [(9000, prose(3, 4000))]
