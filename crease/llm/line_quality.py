@@ -51,9 +51,9 @@ def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or made of marks."""
     odd = F.regexp_count(line, F.lit(ODD_MARK))
     n_words = F.regexp_count(line, F.lit(SPACE)) + 1
-    # Most lines have hardly any such mark; they are not searched any further.
+    # Most lines have fewer than two such marks, with which no rule applies; they are not searched any further.
     marked = F.when(
-        odd >= MENU_MARKS, (F.regexp_count(line, F.lit(MENU_MARK)) >= MENU_MARKS) | ((n_words >= WINDOW) & (odd * 2 > n_words))
+        odd >= 2, (F.regexp_count(line, F.lit(MENU_MARK)) >= MENU_MARKS) | ((n_words >= WINDOW) & (odd * 2 > n_words))
     ).otherwise(False)
     return marked | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike("(?i)\\b(" + "|".join(BOILERPLATE) + ")\\b"))
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crease.llm import (
     decontamination, language_id, line_quality, packing, personal_data, sequence_files, sharding, simhash, toxicity, web_archive,
@@ -177,6 +178,11 @@ def test_line_rules_clean_and_reject(spark):
     assert sorted(map(tuple, cleaned.collect())) == [(1, good, "x"), (2, good, "x")]
 
 
+def test_lines_with_more_than_a_mark_for_two_words_fail(spark):
+    lines = spark.createDataFrame([("= = end",), ("a = b = c",), ("one = two",), ("a {b} c d",)], "line string")
+    assert [r[0] for r in lines.select(line_quality.line_fails(F.col("line"))).collect()] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("ways", [2, 256])
 def test_web_archive_round_trip(spark, ways):
     r = random.Random(5)
