@@ -37,8 +37,8 @@ MENU_MARK = "[|•·»›]"
 MENU_MARKS = 3
 # Marks that sentences do without.
 ODD_MARK = "[#*$%&|<>~^=_\\\\/{}\\[\\]@+•·»›]"
-# Phrases of page furniture, in any case, and the longest line that they make boilerplate:
-# a longer one is prose that mentions such a phrase.
+# Phrases of page furniture, in any case, and the longest stretch of a line that one of them makes boilerplate:
+# a line with fewer is prose that mentions such a phrase.
 BOILERPLATE = (
     "javascript", "cookie policy", "use of cookies", "uses cookies", "accept cookies", "privacy policy",
     "terms of use", "terms of service", "all rights reserved", "lorem ipsum", "sign in", "log in", "subscribe to",
@@ -55,7 +55,10 @@ def line_fails(line: Column) -> Column:
     marked = F.when(
         odd >= 2, (F.regexp_count(line, F.lit(MENU_MARK)) >= MENU_MARKS) | ((n_words >= WINDOW) & (odd * 2 > n_words))
     ).otherwise(False)
-    return marked | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike("(?i)\\b(" + "|".join(BOILERPLATE) + ")\\b"))
+    phrase = "(?i)\\b(?:" + "|".join(BOILERPLATE) + ")\\b"
+    return marked | F.when(F.length(line) <= BOILERPLATE_CHARS, line.rlike(phrase)).otherwise(
+        F.regexp_count(line, F.lit(phrase)) * BOILERPLATE_CHARS >= F.length(line)
+    )
 
 
 def _repeated_words(hashes: str) -> Column:

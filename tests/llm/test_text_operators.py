@@ -183,6 +183,13 @@ def test_lines_with_more_than_a_mark_for_two_words_fail(spark):
     assert [r[0] for r in lines.select(line_quality.line_fails(F.col("line"))).collect()] == [True, False, False, False]
 
 
+def test_long_banners_fail_and_long_prose_stays(spark):
+    """An invented consent banner of over 120 characters, and prose that mentions one of its phrases."""
+    banner = "Our website uses cookies so that your visit goes well. We take it that you agree, but you can opt out at any time. Accept all of them. Read more"
+    lines = spark.createDataFrame([(banner,), (prose(70, 40) + " uses cookies " + prose(71, 40),), (prose(72, 40),)], "line string")
+    assert [r[0] for r in lines.select(line_quality.line_fails(F.col("line"))).collect()] == [True, False, False]
+
+
 @pytest.mark.parametrize("ways", [2, 256])
 def test_web_archive_round_trip(spark, ways):
     r = random.Random(5)
