@@ -188,7 +188,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def links(nodes: DataFrame, radius: int = RADIUS, place_rows: int = PLACE_ROWS) -> DataFrame:
-    """Links (node, low) that reach whatever the pairs of `nodes` (node, bits) within `radius` reach."""
+    """Links (node, low) that reach whatever the pairs of `nodes` (node, bits) within `radius`, at most `RADIUS`, reach."""
+    if radius > RADIUS:
+        raise ValueError(f"the bands find every pair up to {RADIUS} bits apart, not {radius}")
     rows = _places(nodes).groupBy("place").agg(F.count("*").alias("rows"))
     # Stored, so that Spark knows its size: no row unless a place is over the limit.
     large = stored(rows.where(F.col("rows") > place_rows).select("place", F.ceil(F.col("rows") / place_rows).alias("parts")), "large-places")

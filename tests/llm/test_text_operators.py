@@ -156,6 +156,11 @@ def test_simhash_links_in_crowded_places(spark, place_rows):
     assert {i: found.get(i, i) for i in bits} == linked(bits)
 
 
+def test_simhash_refuses_a_radius_that_would_lose_pairs(spark):
+    with pytest.raises(ValueError, match="4 bits"):
+        simhash.links(spark.createDataFrame([(1, 0), (2, 31)], "node long, bits long"), radius=5)
+
+
 def test_line_quality_measures(docs, texts):
     for r in line_quality.measure(docs).collect():
         text = texts[r["row"]["doc_id"]]
