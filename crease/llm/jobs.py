@@ -7,11 +7,12 @@ file in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import (
-    decontamination, language_id, line_quality, packing, personal_data, sequence_files, sharding, simhash, toxicity, web_archive,
+    centroids, decontamination, language_id, line_quality, packing, personal_data, phrases, secret_scan, sequence_files, sharding,
+    simhash, toxicity, web_archive,
 )
 from crease.llm.token_ids import default_vocabulary
 from crease.session import fresh_dir
@@ -35,18 +36,25 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_files.read_digests(spark, folder)
 
 
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and checksum of the basic spans, and all spans."""
     found = personal_data.find_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     rank = lambda s: F.array_position(F.array(*map(F.lit, personal_data.KINDS)), s["kind"])
     ordered = F.transform(
         F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
     return found.select(
-        "doc_id", *map(count, personal_data.KINDS), F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(ordered).alias("spans")
+        "doc_id", *[_count(F.col("base"), kind) for kind in personal_data.KINDS],
+        F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(ordered).alias("spans"),
     )
 
 
@@ -105,3 +113,26 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and checksum of the spans in known formats, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, secret_scan.KINDS)), s["kind"])
+    keyed = F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
+    every = F.array_sort(keyed)
+    return found.select(
+        "doc_id", *[_count(F.col("base"), kind) for kind in secret_scan.KINDS[:3]],
+        F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(every).alias("spans"),
+    )
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language of the documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable vector after five rounds of k-means with 40 clusters."""
+    placed = centroids.cluster(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return placed.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
