@@ -39,7 +39,7 @@ from crease.session import fresh_dir
 
 MAX_WORDS = 4
 UNKNOWN = "und"
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 # Bits for each frequent fingerprint, and the largest table (64 MB).
 BITS_EACH, MAX_BITS = 16, 1 << 29
 SALTS = 64
@@ -106,13 +106,13 @@ class Chunk:
         self.ids = words.indices.to_numpy()
         self.piece = np.searchsorted(np.flatnonzero(kinds == BREAK), starts)
         self.lang = langs[np.searchsorted(doc_ends, starts, "right")]
-        values = string_values(self.words)[self.ids]
-        at = np.arange(len(values) + 1)
-        self.prints = []
-        seeds = lang_values[self.lang]
-        for n in range(1, MAX_WORDS + 1):
-            own = polynomials(values, at[:-n], at[n:], WORD_BASE)
-            self.prints.append(mixed(own + seeds[: len(own)] * np.uint64(2 * n + 1)))
+        self.values = string_values(self.words)[self.ids]
+        self.seeds = lang_values
+
+    def prints(self, at: np.ndarray, n: int) -> np.ndarray:
+        """The fingerprints of the runs of n words that start at `at`."""
+        own = polynomials(self.values, at, at + n, WORD_BASE)
+        return mixed(own + self.seeds[self.lang[at]] * np.uint64(2 * n + 1))
 
     def runs(self, n: int) -> np.ndarray:
         """Where runs of n words within one piece start."""
@@ -187,12 +187,12 @@ def fingerprint_counts(docs: DataFrame, sizes: tuple[int, ...], pairs: Sieve | N
                 if pairs:
                     passing = np.zeros(len(part.ids), bool)
                     at = part.runs(2)
-                    passing[at[pairs.passes(part.prints[1][at])]] = True
+                    passing[at[pairs.passes(part.prints(at, 2))]] = True
                 for n in sizes:
                     at = part.runs(n)
                     if pairs:
                         at = at[np.logical_and.reduce([passing[at + k] for k in range(n - 1)])]
-                    found.append(part.prints[n - 1][at])
+                    found.append(part.prints(at, n))
                 prints, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["print", "n"])
 
@@ -202,7 +202,7 @@ def fingerprint_counts(docs: DataFrame, sizes: tuple[int, ...], pairs: Sieve | N
 def verified_groups(part: Chunk, at: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(pointers, counts): the runs of n words at `at` grouped by fingerprint, each compared with its pointer's words."""
     while len(at):
-        _, first, group = np.unique(part.prints[n - 1][at], return_index=True, return_inverse=True)
+        _, first, group = np.unique(part.prints(at, n), return_index=True, return_inverse=True)
         pointer = at[first]
         own = pointer[group]
         same = part.lang[at] == part.lang[own]
@@ -222,7 +222,7 @@ def phrase_counts(docs: DataFrame, frequent: Sieve, min_count: int) -> DataFrame
                 yield rows(names, np.arange(len(names)), 0, pa.array([""] * len(names)), words)
                 for n in range(1, MAX_WORDS + 1):
                     at = part.runs(n)
-                    at = at[frequent.passes(part.prints[n - 1][at])]
+                    at = at[frequent.passes(part.prints(at, n))]
                     for pointer, counts in verified_groups(part, at, n):
                         yield rows(names, part.lang[pointer], n, part.phrases(pointer, n), counts)
 
