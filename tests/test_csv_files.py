@@ -90,3 +90,38 @@ def test_whole_files_read_as_the_csv_module_does(spark, sf0001):
     got = balls.collect()
     assert sorted((b["match_id"], b["batsman"], b["fielder"]) for b in got) == want
     assert all((b["venue"] or "") == details.get(b["match_id"], "") for b in got)
+
+
+# Made-up lines and files with every placement of quotes.
+QUOTED = ['a,b', '"a,b",c', '"",x', '"""",x', '"""x""",y', '"a""b",""', 'x"y"z,1', ',,', '"a",', ',"a"', 'é,"ü,""ö"""', '""""""', '"\\",\\']
+
+
+def test_fields_split_as_the_csv_module_does(spark):
+    import csv
+
+    from crease.sources.uploads import split_fields
+
+    lines = [*QUOTED, ",".join(['"a,""b"'] * 25_000), '"' * 100_000]
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "x string").select(split_fields(F.col("x"))).collect()]
+    assert got == [next(csv.reader([x])) for x in lines]
+
+
+def test_a_line_of_many_quotes_is_set_aside(spark):
+    """Lines with more quotes than any pattern could look through, made up."""
+    header = "id,season,team1,team2,venue"
+    texts = [header, "1,2010,A,B," + '"' * 100_001, "2,2010,A,B," + '"x",' * 50_000, '3,2010,A,B,"' + '""' * 50_000 + '"']
+    rows = [(i, "drop/matches-1.csv", i + 1, x, None) for i, x in enumerate(texts)]
+    good, bad = ingest.parsed_match_uploads(spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string, uploaded_at timestamp"))
+    assert [(r["id"], r["venue"]) for r in good.collect()] == [(3, '"' * 50_000)]
+    assert sorted(r["reason"] for r in bad.collect())[0] == "a quote is not closed" and bad.count() == 2
+
+
+def test_whole_files_of_one_name_give_each_record_once(spark):
+    """Made-up files that share a name; a quoted number with a line break is no number."""
+    matches = "﻿id,season,team1,team2,venue\r\n1,2010,A,B,\"Two\r\nlines, \"\"here\"\"\"\r\n\r\n2,2010,A,B\r\n"
+    balls = 'match_id,inning,over,batsman,bowler,total_runs\n1,1,1,x,y,"{}"'
+    files = [(1, "a/matches-1.csv", matches), (1, "a/matches-1.csv", matches.replace("\n1,", "\n5,"))]
+    files += [(2, "a/deliveries-1.csv", balls.format(6)), (3, "a/deliveries-1.csv", balls.format("6\n"))]
+    found, with_details = ingest.read_archive(spark.createDataFrame(files, "file_id long, file_name string, content string"))
+    assert sorted((r["id"], r["venue"]) for r in found.collect()) == [(1, 'Two\r\nlines, "here"'), (5, 'Two\r\nlines, "here"')]
+    assert sorted((r["total_runs"] or 0, r["venue"]) for r in with_details.collect()) == [(0, 'Two\r\nlines, "here"'), (6, 'Two\r\nlines, "here"')]
