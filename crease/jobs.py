@@ -13,8 +13,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, filters, history, matchups, overview, quality, standings, teams
-from crease.plans import ingest, winner_model
+from crease.operators import batting, bowling, filters, form, history, matchups, overview, par, players, quality, ratings, search, standings, teams
+from crease.plans import forecast_reasons, ingest, winner_model
 from crease.session import fresh_dir, shared_dir
 from crease.sources.tables import Tables, table_path
 from crease.streaming import feed, upserts
@@ -481,3 +481,49 @@ def venue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-innings scores and wins of the side batting first, for every venue."""
     t = _t(spark, data_dir)
     return matchups.venue_breakdown(t.matches, t.deliveries)
+
+
+# Search, ratings and form ----------------------------------------------------------
+
+def player_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five players nearest to every player's name typed without its fifth letter."""
+    shared_dir(spark)  # lineage is cut there
+    names = players.player_names(_t(spark, data_dir).deliveries).select("player").distinct().checkpoint()
+    return search.find_players(search.typed_wrong(names), names)
+
+
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of all teams by their results and the strength of their opponents."""
+    shared_dir(spark)  # lineage is cut there
+    return ratings.team_strength(_t(spark, data_dir).matches)
+
+
+def batter_form_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batter's career, cut into spells of matches with a steady average."""
+    return form.batter_form_changes(_t(spark, data_dir).deliveries)
+
+
+def par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of first-innings scores after each over, per season and over all seasons."""
+    t = _t(spark, data_dir)
+    return par.par_scores(par.score_counts(t.matches, t.deliveries))
+
+
+def bowler_dot_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of dot balls and of boundaries conceded by every bowler in each innings phase."""
+    return bowling.bowler_dot_balls(_t(spark, data_dir).deliveries)
+
+
+def live_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every season's points table after streaming in all uploaded match files, corrections applied."""
+    return standings.points_table(stream_match_upserts(spark, data_dir))
+
+
+def explain_fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moves the forecast of every upcoming fixture."""
+    return forecast_reasons.explain_fixture_forecasts(spark, _t(spark, data_dir).fixtures, _trained(spark, data_dir))
+
+
+def backtest_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the matches since 2020 by a model of the earlier ones, before and after calibration."""
+    return winner_model.backtest_winner_model(spark, _t(spark, data_dir).matches, fresh_dir(spark, "backtest"))

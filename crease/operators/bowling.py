@@ -16,6 +16,9 @@ from crease.functions.expr import (
     is_bowler_wicket,
     is_legal,
     non_empty,
+    pct,
+    phase,
+    phase_order,
     ratio,
     rnd,
     sum_long,
@@ -187,6 +190,20 @@ def team_bowling_leaders(deliveries: DataFrame, matches: DataFrame, teams: list[
     )
 
 
+def bowler_dot_balls(deliveries: DataFrame) -> DataFrame:
+    """Share of dot balls and of boundaries conceded by every bowler in each innings phase.
+
+    A dot ball adds nothing to the score, byes and leg-byes included; wides and no-balls count as deliveries.
+    """
+    phases = deliveries.where("bowler is not null").groupBy("bowler", phase().alias("phase"), phase_order().alias("phase_order")).agg(
+        F.count("*").alias("deliveries"),
+        count_when(F.col("total_runs") == 0).alias("dots"),
+        count_when(F.col("batsman_runs").isin(4, 6)).alias("boundaries"),
+    )
+    share = lambda part: rnd(pct(part, "deliveries"), 1)
+    return phases.select("*", share("dots").alias("dot_pct"), share("boundaries").alias("boundary_pct"))
+
+
 # Reference SQL (DuckDB dialect), stating each result independently of the
 # Spark plan above. Rounding half to even: round_even(x * 10^d, 0) / 10^d.
 
@@ -270,3 +287,15 @@ SELECT * FROM (
          CASE WHEN overs = 0 THEN NULL ELSE round_even(runs_conceded / overs * 100, 0) / 100 END AS economy
   FROM c WHERE overs >= 10) WHERE rank <= 10
 """
+
+BOWLER_DOT_BALLS_SQL = """
+WITH p AS (
+  SELECT bowler, CASE WHEN "over" <= 6 THEN 1 WHEN "over" <= 15 THEN 2 ELSE 3 END AS phase_order, total_runs, batsman_runs
+  FROM deliveries WHERE bowler IS NOT NULL),
+c AS (SELECT bowler, phase_order, COUNT(*) AS deliveries, COUNT(*) FILTER (WHERE total_runs = 0) AS dots,
+             COUNT(*) FILTER (WHERE batsman_runs IN (4, 6)) AS boundaries FROM p GROUP BY 1, 2)
+SELECT bowler, ['Powerplay (1-6)', 'Middle (7-15)', 'Death (16-20)'][phase_order] AS phase, phase_order::INT AS phase_order,
+       deliveries, dots, boundaries, round_even(dots::DOUBLE / deliveries * 100 * 10, 0) / 10 AS dot_pct,
+       round_even(boundaries::DOUBLE / deliveries * 100 * 10, 0) / 10 AS boundary_pct
+FROM c
+"""

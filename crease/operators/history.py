@@ -53,9 +53,10 @@ def labelled_matches(matches: DataFrame) -> DataFrame:
 
 
 def _sides(labelled: DataFrame) -> DataFrame:
-    """Two rows per decided match: (id, side, team, won)."""
+    """Two rows per decided match: (id, same, side, team, won); `same` marks a team against itself."""
     return labelled.select(
         "id",
+        F.coalesce(F.col("team1") == F.col("team2"), F.lit(False)).alias("same"),
         F.inline(
             F.array(
                 F.struct(F.lit(1).alias("side"), F.col("team1").alias("team"), F.col("label").alias("won")),
@@ -69,6 +70,12 @@ def prior_team_win_rate(matches: DataFrame, bucket_width: int | None = None) ->
     """Each side's decided matches and wins strictly before each decided match."""
     sides = _sides(labelled_matches(matches)).withColumn("played", F.lit(1))
     prior = exclusive_running_totals(sides, ["team"], ["id", "side"], ["won", "played"], bucket_width=bucket_width)
+    # A team against itself: what side 1 adds is of the same match, so side 2 takes it back.
+    again = (F.col("side") == 2) & F.col("same")
+    prior = prior.withColumns({
+        "prior_played": F.when(again, F.col("prior_played") - 1).otherwise(F.col("prior_played")),
+        "prior_won": F.when(again, F.col("prior_won") - (1 - F.col("won"))).otherwise(F.col("prior_won")),
+    })
     return prior.select(
         "id",
         "team",
@@ -229,7 +236,7 @@ WITH {_LABELLED_SQL},
 s AS (SELECT id, team1 AS team, label AS won, 1 AS side FROM labelled
       UNION ALL SELECT id, team2, 1 - label, 2 FROM labelled),
 w AS (SELECT *, COUNT(*) OVER p AS n, COALESCE(SUM(won) OVER p, 0) AS k FROM s
-      WINDOW p AS (PARTITION BY team ORDER BY id, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+      WINDOW p AS (PARTITION BY team ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT id, team, n AS prior_played, k::BIGINT AS prior_wins,
        CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END AS prior_win_rate, won::INT AS won
 FROM w
@@ -240,7 +247,7 @@ WITH {_LABELLED_SQL},
 s AS (SELECT id, team1 AS team, label AS won, 1 AS side FROM labelled
       UNION ALL SELECT id, team2, 1 - label, 2 FROM labelled),
 w AS (SELECT *, COUNT(*) OVER p AS n, COALESCE(SUM(won) OVER p, 0) AS k FROM s
-      WINDOW p AS (PARTITION BY team ORDER BY id, side ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+      WINDOW p AS (PARTITION BY team ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 r AS (SELECT id, MAX(CASE WHEN side = 1 THEN CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END END) AS t1,
              MAX(CASE WHEN side = 2 THEN CASE WHEN n = 0 THEN 0.0 ELSE k::DOUBLE / n END END) AS t2
       FROM w GROUP BY id),

@@ -1,4 +1,4 @@
-"""Projected points tables: points won so far plus the remaining fixtures, played out many times."""
+"""Points tables: as they stand, and projected with the remaining fixtures played out many times."""
 
 from __future__ import annotations
 
@@ -25,6 +25,23 @@ def current_points(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
     return both.unionByName(ahead).groupBy("season", "team").agg(F.sum("points").alias("points"), F.sum("left").alias("to_play"))
 
 
+def points_table(matches: DataFrame) -> DataFrame:
+    """(season, team, played, won, lost, no_results, points, position) from `matches`, one row per id.
+
+    A match of a team against itself counts once. Teams level on points share a position.
+    """
+    teams = F.explode(F.array_distinct(F.array("team1", "team2"))).alias("team")
+    each = matches.where("season is not null").select("season", "winner", teams).where("team is not null")
+    count = lambda condition: F.count_if(F.coalesce(condition, F.lit(False)))
+    table = each.groupBy("season", "team").agg(
+        F.count("*").alias("played"), count(F.col("winner") == F.col("team")).alias("won"), count(F.col("winner") == NO_RESULT).alias("no_results")
+    )
+    table = table.withColumn("points", F.col("won") * WIN_POINTS + F.col("no_results") * NO_RESULT_POINTS)
+    position = F.rank().over(Window.partitionBy("season").orderBy(F.desc("points")))
+    lost = F.col("played") - F.col("won") - F.col("no_results")
+    return table.select("season", "team", "played", "won", lost.alias("lost"), "no_results", "points", position.alias("position"))
+
+
 def simulate_points_table(matches: DataFrame, fixtures: DataFrame, runs: int = 10_000, seed: int = 42) -> DataFrame:
     """Expected points and chance of finishing first, for each team of the coming seasons.
 

@@ -26,6 +26,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from crease.operators.history import (
     FIRST_SEASON,
     SEASON_SPAN,
     h2h_win_rates,
+    labelled_matches,
     stratified_split,
     team_win_rates,
     training_features,
@@ -57,10 +59,11 @@ class TreeSettings:
     seed: int = 42
     test_share: float = 0.2
     checkpoint_interval: int = 10
-    # Tasks of each boosting step. Row subsampling is seeded per partition, so
-    # another number gives another, equally good model: set it once, for the
-    # size of cluster that retrains.
+    # Tasks of each boosting step: this many, or one for every so many rows if that
+    # is more. Row subsampling is seeded per partition, so the number must follow
+    # from the rows alone: a fit of the same rows then gives the same model.
     partitions: int = 4
+    rows_per_partition: int = 250_000
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
@@ -97,6 +100,16 @@ def _estimator(settings: TreeSettings) -> Pipeline:
     return Pipeline(stages=[assembler, trees])
 
 
+def laid_out(rows: DataFrame, settings: TreeSettings) -> DataFrame:
+    """`rows` (with an id) as a fit needs them: the same rows in the same order in each partition on every run.
+
+    Row subsampling is seeded per partition, so only then is a fit reproducible.
+    The lineage is cut there: a fit reads its rows many times.
+    """
+    partitions = max(settings.partitions, -(-rows.count() // settings.rows_per_partition))
+    return rows.repartition(partitions, "id").sortWithinPartitions("id").checkpoint(eager=True)
+
+
 def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
                              settings: TreeSettings | None = None, retrain: bool = False) -> DataFrame:
     """Fit and save the winner model at `path`, or reuse the one already there.
@@ -114,12 +127,7 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
     features = training_features(matches)
     split = stratified_split(features.select("id", "label"), settings.test_share, settings.seed)
     rows = features.join(split.select("id", "is_test"), "id")
-    # Row subsampling is seeded per partition, so the fit is reproducible
-    # only if each partition holds the same rows in the same order on every
-    # run. Lay the rows out by a hash of the id, sort each partition by id, and
-    # cut the lineage there: the fit iterates over these rows many times, and
-    # the evaluation reuses them.
-    rows = rows.repartition(settings.partitions, "id").sortWithinPartitions("id").checkpoint(eager=True)
+    rows = laid_out(rows, settings)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
     model = _estimator(settings).fit(train)
@@ -247,3 +255,48 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
         "importance",
     )
     return ranked.withColumn("rank", F.row_number().over(Window.orderBy("importance", "feature")))
+
+
+def calibrated(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` (model_pct) with calibrated_pct: the chances corrected to how often sides of `known` really won.
+
+    The correction never falls as the model's chance rises (isotonic regression).
+    `known` (model_pct, label) without rows leaves the chances as they are.
+    """
+    if known.isEmpty():
+        return rows.withColumn("calibrated_pct", F.col("model_pct"))
+    shares = known.select("model_pct", (F.col("label") * 100.0).alias("share"))
+    fit = IsotonicRegression(featuresCol="model_pct", labelCol="share", predictionCol="calibrated_pct").fit(shares)
+    return fit.transform(rows)
+
+
+def backtest_winner_model(spark: SparkSession, matches: DataFrame, out_dir: str, fit_until: int = 2019, calibrate_until: int = 2021,
+                          settings: TreeSettings | None = None) -> DataFrame:
+    """(id, part, label, model_pct, calibrated_pct): forecasts of later matches by a model that never saw them.
+
+    The model learns from seasons up to `fit_until`, its correction from those up to
+    `calibrate_until`, and the rest checks both. Writes `<out_dir>/forecasts`,
+    `<out_dir>/shares` (forecast against observed share of wins on the check
+    matches, by tenth of the forecast) and `<out_dir>/errors` (mean squared error
+    there, before and after the correction).
+    """
+    settings = settings or TreeSettings()
+    shared_dir(spark)  # checkpoints of the fit go to the shared folder
+    season = F.col("season")
+    part = F.when(season <= fit_until, "fit").when(season <= calibrate_until, "calibrate").otherwise("check")
+    parts = labelled_matches(matches).select("id", part.alias("part"))
+    rows = training_features(matches).join(parts, "id").checkpoint(eager=True)
+    later = rows.where("part <> 'fit'")
+    model = _estimator(settings).fit(laid_out(rows.where("part = 'fit'"), settings))
+    chance = vector_to_array("probability")[1] * 100.0
+    scored = model.transform(later).select("id", "part", "label", chance.alias("model_pct")).checkpoint(eager=True)
+    calibrated(scored.where("part = 'calibrate'"), scored).write.parquet(f"{out_dir}/forecasts")
+    forecasts = spark.read.parquet(f"{out_dir}/forecasts")
+    check, won = forecasts.where("part = 'check'"), F.col("label") * 100.0
+    shares = check.groupBy(F.least(F.floor(F.col("calibrated_pct") / 10), F.lit(9)).alias("tenth")).agg(
+        F.count("*").alias("matches"), F.avg("model_pct").alias("model_pct"), F.avg("calibrated_pct").alias("calibrated_pct"), F.avg(won).alias("won_pct")
+    )
+    shares.write.parquet(f"{out_dir}/shares")
+    error = lambda c: F.avg(F.pow((F.col(c) - won) / 100, F.lit(2))).alias(c.replace("pct", "error"))
+    check.agg(error("model_pct"), error("calibrated_pct")).write.parquet(f"{out_dir}/errors")
+    return forecasts
