@@ -35,7 +35,7 @@ from crease.llm.shared_files import stored
 from crease.llm.workers import with_package
 
 WINDOW_WORDS = 10
-BLOCK_WINDOWS = 500_000
+BLOCK_WINDOWS = 200_000
 
 WORD_BYTES = bytes(range(ord("0"), ord("9") + 1)) + bytes(range(ord("a"), ord("z") + 1)) + bytes(range(128, 256))
 TO_WORDS = bytes(
@@ -125,6 +125,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, b
 
     hits are the stretches of words inside windows of `items` (item_id, text), as
     ordered, disjoint (begin, end) pairs; items the ids, as strings, whose windows occur.
+    Windows of an item without an id are hits too, but name no item.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     found = [_match(rows, block) for block in _blocks(items, size, block_windows)]
@@ -148,8 +149,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, b
 def _index(rows: DataFrame, windows: DataFrame) -> Broadcast[WindowIndex]:
     """One block of windows, by the word of each that is rarest in `rows`."""
     block: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
+    known: dict = {}  # neighbouring windows share their words, so each is kept once
     for item, window in windows.toLocalIterator():  # bounded by the block's size
-        block[tuple(window.encode().split(b" "))].append(item)
+        block[tuple(known.setdefault(w, w) for w in window.encode().split(b" "))].append(known.setdefault(item, item))
     counts = word_counts(rows, frozenset(word for window in block for word in window))
     return rows.sparkSession.sparkContext.broadcast(WindowIndex(dict(block), counts))
 
@@ -165,7 +167,7 @@ def _match(rows: DataFrame, windows: DataFrame) -> DataFrame:
             for text in batch.column(1).to_pylist():
                 words = words_of(text)
                 hits = list(own.hits(words))
-                ids = sorted({item for window in {w for _, _, w in hits} for item in own.items[window]})
+                ids = sorted({item for window in {w for _, _, w in hits} for item in own.items[window] if item is not None})
                 out.append((len(words), [{"begin": a, "end": b} for a, b in _merged([h[:2] for h in hits])], ids))
             n, hits, ids = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays(

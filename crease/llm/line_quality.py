@@ -3,7 +3,8 @@
 Lines fail on their own merits:
 
 - navigation: menus and link lists, cut up by bars, bullets or arrows;
-- boilerplate: consent banners, script notices, log-in and sharing prompts;
+- boilerplate: consent banners, script notices, log-in and sharing prompts that
+  fill much of the line;
 - punctuation: a line of several words with more than one mark for every two
   words, sentence marks aside.
 
@@ -37,14 +38,17 @@ MENU_MARK = "[|•·»›]"
 MENU_MARKS = 3
 # Marks that sentences do without.
 ODD_MARK = "[#*$%&|<>~^=_\\\\/{}\\[\\]@+•·»›]"
-# Phrases of page furniture, in any case, and the longest stretch of a line that one of them makes boilerplate:
-# a line with fewer is prose that mentions such a phrase.
+# Phrases of page furniture in English, German, French and Spanish, in any case. Sentences hold them too, so they
+# count by how much of a line they fill: this share makes it boilerplate, whatever its length.
 BOILERPLATE = (
-    "javascript", "cookie policy", "use of cookies", "uses cookies", "accept cookies", "privacy policy",
-    "terms of use", "terms of service", "all rights reserved", "lorem ipsum", "sign in", "log in", "subscribe to",
-    "share on", "click here", "read more", "skip to content", "back to top",
+    "javascript", "cookie policy", "use of cookies", "our website uses cookies", "uses cookies", "accept cookies", "accept all", "you can opt out",
+    "you can opt-out", "improve your experience", "you're ok with this", "privacy policy", "terms of use", "terms of service", "all rights reserved",
+    "lorem ipsum", "sign in", "log in", "subscribe to", "share on", "click here", "read more", "skip to content", "back to top",
+    "alle rechte vorbehalten", "verwenden cookies", "mehr erfahren", "datenschutzerklärung", "nach oben",
+    "tous droits réservés", "utilisons des cookies", "en savoir plus", "politique de confidentialité", "haut de page",
+    "todos los derechos reservados", "utilizamos cookies", "leer más", "política de privacidad", "volver arriba",
 )
-BOILERPLATE_CHARS = 120
+BOILERPLATE_SHARE = 0.4
 
 
 def line_fails(line: Column) -> Column:
@@ -55,10 +59,10 @@ def line_fails(line: Column) -> Column:
     marked = F.when(
         odd >= 2, (F.regexp_count(line, F.lit(MENU_MARK)) >= MENU_MARKS) | ((n_words >= WINDOW) & (odd * 2 > n_words))
     ).otherwise(False)
-    phrase = "(?i)\\b(?:" + "|".join(BOILERPLATE) + ")\\b"
-    return marked | F.when(F.length(line) <= BOILERPLATE_CHARS, line.rlike(phrase)).otherwise(
-        F.regexp_count(line, F.lit(phrase)) * BOILERPLATE_CHARS >= F.length(line)
-    )
+    phrase = "(?iu)\\b(?:" + "|".join(BOILERPLATE) + ")\\b"
+    # Few lines hold a phrase at all; only theirs are measured.
+    filled = F.length(line) - F.length(F.regexp_replace(line, phrase, ""))
+    return marked | F.when(line.rlike(phrase), filled >= F.length(line) * BOILERPLATE_SHARE).otherwise(False)
 
 
 def _repeated_words(hashes: str) -> Column:

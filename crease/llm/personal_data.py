@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from crease.llm.workers import with_package
 
 KINDS = ("email", "ip", "card", "phone")
+NATIONAL_GROUP = len(KINDS)
 Span = tuple[int, int, int]  # number of the kind, start, end
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -62,8 +63,8 @@ TOP_LEVEL_DOMAINS = frozenset("com org net edu gov io info biz co uk de fr es it
 CARD_ISSUERS = ("4", "51", "52", "53", "54", "55", "22", "23", "24", "25", "26", "27", "35", "36", "38", "60", "62", "64", "65")
 PRIVATE_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "224.", "255.")
 CALLING_CODES = ("1", "7", "2", "3", "4", "5", "6", "8", "9")
-# Phone numbers as written within a country: three, three and four digits, or a trunk prefix of 0 and two groups.
-NATIONAL = re.compile(r"(?:1[ .-])?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}|(?:\(0[0-9]{1,3}\)|0[0-9]{1,3})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}")
+# Phone numbers as written within a country: three, three and four digits, a trunk prefix of 0 and two groups, or three groups of three.
+NATIONAL = re.compile(r"(?:1[ .-])?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}|(?:\(0[0-9]{1,3}\)|0[0-9]{1,3})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}|[6-9][0-9]{2}([ .-])[0-9]{3}\1[0-9]{3}")
 # Their digits: an area code of North America, or a trunk prefix.
 AREA_CODES = re.compile(r"1?[2-9](?!11)[0-9]{9}|0[1-9][0-9]{7,9}")
 CUES = (
@@ -72,6 +73,11 @@ CUES = (
     re.compile(r"(?i)\b(?:card|visa|mastercard|credit|debit|payment|karte|carte|tarjeta)\b"),
     re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono|whatsapp|sms)\b"),
 )
+# A cue that names the number itself: only short words such as "me at" stand between the two.
+CALLED = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono|whatsapp|sms)\b(?:\W+\w{1,3}){0,2}\W*$")
+# Three groups of four digits are a part of a card number, or years. Amounts are written in groups of three too.
+FOURS = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}")
+AMOUNT = re.compile(r"[1-9][0-9]{0,2}([ .])[0-9]{3}\1[0-9]{3}")
 OTHER_NUMBERS = re.compile(r"(?i)\b(?:version|release|isbn|issn|order|invoice|serial|part|section|chapter|doi)\b\W*$")
 # What shows that a number goes on before or behind a span.
 LONGER_BEFORE, LONGER_AFTER = re.compile(r"(?:[A-Za-z0-9_+]|[0-9][.-])$"), re.compile(r"[.-]?[0-9]")
@@ -122,6 +128,24 @@ def _vote(yes: bool, no: bool) -> int:
     return int(yes) - int(no and not yes)
 
 
+def _around(text: str, start: int, end: int) -> tuple[str, str]:
+    return text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS // 2]
+
+
+def _other_number(text: str, start: int, end: int) -> bool:
+    """Whether digits without a + are a piece of something longer, an address, an amount or named as another number."""
+    before, after = _around(text, start, end)
+    longer = text[start] != "(" and LONGER_BEFORE.search(before) or LONGER_AFTER.match(after)
+    own = text[start:end]
+    amount = AMOUNT.fullmatch(own) and not CALLED.search(before)
+    return bool(longer or amount or FOURS.fullmatch(own) or STRICT[1].fullmatch(own) or OTHER_NUMBERS.search(before))
+
+
+def _ballot(text: str, span: Span) -> tuple[int, tuple[int, ...]]:
+    """(group, votes): phone numbers without a calling code are judged apart, since other formats tell them."""
+    return NATIONAL_GROUP if span[0] == 3 and text[span[1]] != "+" else span[0], votes(text, span)
+
+
 def votes(text: str, span: Span) -> tuple[int, ...]:
     """The votes of format, gazetteer and context, then the shape: many digits, separators."""
     kind, start, end = span
@@ -136,16 +160,12 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
         known = _vote(own.startswith(CARD_ISSUERS), True)
     else:
         known = _vote(digits.startswith(CALLING_CODES), False)
-    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS // 2]
+    before, after = _around(text, start, end)
     context = _vote(bool(CUES[kind].search(before) or CUES[kind].search(after)), bool(OTHER_NUMBERS.search(before)))
     if kind == 3 and own[0] != "+":
-        # Neither a piece of something longer nor a number that is named otherwise will do.
-        longer = own[0] != "(" and LONGER_BEFORE.search(before) or LONGER_AFTER.match(after) or STRICT[1].fullmatch(own)
-        whole = not (longer or OTHER_NUMBERS.search(before))
-        # Countries group their numbers in many ways: beside a cue, any will do.
-        called = context > 0 and 9 <= len(digits) <= 11
-        strict = _vote(whole and (called or bool(NATIONAL.fullmatch(own))), True)
-        known = _vote(whole and (called or bool(AREA_CODES.fullmatch(digits))), True)
+        strict = _vote(bool(NATIONAL.fullmatch(own)), True)
+        known = _vote(bool(AREA_CODES.fullmatch(digits)), True)
+        context = _vote(bool(CALLED.search(before)), True)
     return strict, known, context, int(len(digits) > 10), int(len(own) > len(digits))
 
 
@@ -157,6 +177,8 @@ def candidates(text: str, base: list[Span]) -> list[tuple[Span, bool]]:
         for m in pattern.finditer(text):
             if kind == 2 and not luhn(_digits(m[0])):
                 continue  # no card has such a number
+            if kind == 3 and m[0][0] != "+" and _other_number(text, m.start(), m.end()):
+                continue
             i = bisect_left(taken, (m.end(), 0))
             out.append(((kind, m.start(), m.end()), i > 0 and taken[i - 1][1] > m.start()))
     return out
@@ -169,7 +191,7 @@ def vote_counts(docs: DataFrame) -> DataFrame:
         seen: Counter = Counter()
         for batch in batches:
             for text in filter(None, batch.column(0).to_pylist()):
-                seen.update((span[0], votes(text, span)) for span, _ in candidates(text, []))
+                seen.update(_ballot(text, span) for span, _ in candidates(text, []))
         kinds, combinations = zip(*seen) if seen else ((), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(kinds, pa.int32()), pa.array(combinations, pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())], ["kind", "votes", "n"]
@@ -242,7 +264,7 @@ def find(text: str | None, model: SpanClassifier, known: dict, threshold: float
     for span, covered in candidates(text, base):
         if covered:
             continue
-        key = span[0], votes(text, span)
+        key = _ballot(text, span)
         if key not in known:
             known[key] = model.probability(*key) >= threshold
         if known[key]:

@@ -34,7 +34,7 @@ def odd_texts() -> list[str | None]:
     long = prose(1, 30_000)
     near = [prose(2, 300) + end for end in ("", " x", " x y", ".")]
     return [
-        None, "", " \n\t ", "one", "A b  c", "a\x1cb\x85c\xa0d e", "Σίσυφος ΟΔΟΣ", "été ́x", "<|endoftext|> stop", "x" * 5000,
+        None, "", " \n\t ", "one", "A b  c", "a\x1cb\x85c\xa0d e", "Σίσυφος ΟΔΟΣ", "été ́x", "<|endoftext|> stop", "x<|startoftext|>y <|endoftext|><|endoftext|>. <|EndOfText|>", "x" * 5000,
         long, long, long + " more", *near, *near[:2], *(prose(s, 120) for s in range(10, 30)), "word, word. " * 40,
     ]
 
@@ -55,7 +55,6 @@ def expected_ids(texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 2] for i, t in texts.items()}
 
 
@@ -195,6 +194,21 @@ def test_long_banners_fail_and_long_prose_stays(spark):
     assert [r[0] for r in lines.select(line_quality.line_fails(F.col("line"))).collect()] == [True, False, False]
 
 
+def test_furniture_fails_in_each_language_and_sentences_stay(spark):
+    """Invented lines: notices in four languages, and sentences that happen to hold their phrases."""
+    notices = [
+        "© 2024 Example Press. All rights reserved.", "Alle Rechte vorbehalten", "Tous droits réservés.", "Todos los derechos reservados",
+        "Wir verwenden Cookies. Mehr erfahren", "Nous utilisons des cookies. En savoir plus", "Utilizamos cookies. Leer más", "Please log in", "Read more",
+    ]
+    prose_lines = [
+        "She had to read more before the exam.", "Then log in to the server and restart it.", "Er wollte darüber mehr erfahren, bevor er ging.",
+        "Il voulait en savoir plus sur la ville.", "Quiero leer más libros este verano que el pasado.",
+    ]
+    lines = spark.createDataFrame([(x,) for x in notices + prose_lines], "line string")
+    got = [r[0] for r in lines.select(line_quality.line_fails(F.col("line"))).collect()]
+    assert got == [True] * len(notices) + [False] * len(prose_lines)
+
+
 @pytest.mark.parametrize("ways", [2, 256])
 def test_web_archive_round_trip(spark, ways):
     r = random.Random(5)
@@ -255,6 +269,9 @@ def test_contamination(spark, block_windows):
         assert r["n_words"] == len(words) and list(r["items"]) == sorted(found)
         assert {x for h in r["hits"] for x in range(h["begin"], h["end"])} == hit
     assert got.count() == len(rows)
+    nameless = spark.createDataFrame([(None, items[0][1]), (5, items[0][1])], "item_id long, text string")
+    found = decontamination.contamination(docs, nameless, block_windows=block_windows).where("doc_id = 0").first()
+    assert found["items"] == ["5"] and found["hits"]
     named = docs.selectExpr("doc_id as hit_id", "nullif(doc_id, 0) as doc_id", "text", "'x' as items")
     kept = decontamination.without_benchmarks(named, spark.createDataFrame(items, "item_id long, text string"), block_windows=block_windows)
     assert kept.columns == named.columns
@@ -293,7 +310,7 @@ def test_phone_numbers_without_a_calling_code(spark):
     phones = [
         "call (555) 010-9999", "lunch 555-010-9999 ok", "tel 020 7946 0958.", "phone 1-800-555-0100", "mobile 0412 345 678", "teléfono 912 345 678",
     ]
-    others = ["order 555-010-9999", "call 978-316-1484-10", "sum 912 345 678", "call volume 12 000 000", "call 4539 1488 0343 6468", "in 1999 2000 2001"]
+    others = ["order 555-010-9999", "call 978-316-1484-10", "sum 912 345 678", "call volume 123 456 789", "call 4539 1488 0343 6468", "in 1999 2000 2001"]
     hosts, abroad = ["call host 1.163.178.142", "at 55.63.178.142"], ["x +1 (555) 010-9999"]
     for more in ([], hosts * 500, abroad * 500, others * 500):
         docs = spark.createDataFrame(list(enumerate([*phones, *others, *hosts, *more])), "doc_id long, text string")
