@@ -51,6 +51,12 @@ BOILERPLATE = (
 BOILERPLATE_SHARE = 0.4
 
 
+def _any_phrase(phrases: tuple[str, ...]) -> str:
+    """A pattern for any of the phrases, grouped by first letter, so that most words are passed over quickly."""
+    groups = {x[0]: [y[1:] for y in phrases if y[0] == x[0]] for x in phrases}
+    return "(?iu)\\b(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in groups.items()) + ")(?!\\w)"
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or made of marks."""
     odd = F.regexp_count(line, F.lit(ODD_MARK))
@@ -59,7 +65,7 @@ def line_fails(line: Column) -> Column:
     marked = F.when(
         odd >= 2, (F.regexp_count(line, F.lit(MENU_MARK)) >= MENU_MARKS) | ((n_words >= WINDOW) & (odd * 2 > n_words))
     ).otherwise(False)
-    phrase = "(?iu)\\b(?:" + "|".join(BOILERPLATE) + ")\\b"
+    phrase = _any_phrase(BOILERPLATE)
     # Few lines hold a phrase at all; only theirs are measured.
     filled = F.length(line) - F.length(F.regexp_replace(line, phrase, ""))
     return marked | F.when(line.rlike(phrase), filled >= F.length(line) * BOILERPLATE_SHARE).otherwise(False)
