@@ -300,14 +300,16 @@ def simulate_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality ------------------------------------------------------------------
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations per consistency rule over the ball-by-ball rows."""
+    """Violations per consistency rule over the ball-by-ball rows; stores passed and failing rows apart."""
     t = _t(spark, data_dir)
+    ingest.set_aside_failures(*quality.quarantine_deliveries(t.deliveries, t.matches), fresh_dir(spark, "validated-deliveries"))
     return quality.validate_deliveries(t.deliveries, t.matches)
 
 
 def validate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations per consistency rule over the match rows."""
+    """Violations per consistency rule over the match rows; stores passed and failing rows apart."""
     t = _t(spark, data_dir)
+    ingest.set_aside_failures(*quality.quarantine_matches(t.matches, t.deliveries), fresh_dir(spark, "validated-matches"))
     return quality.validate_matches(t.matches, t.deliveries)
 
 

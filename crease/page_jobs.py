@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans import pages
+from crease.session import fresh_dir
 from crease.sources.tables import Tables
 
 DEFAULT_SELECTION = pages.Selection(2012, 2019, ("Velmora Tuskers",))
 
 
 def overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the overview page (no row when nothing is selected)."""
+    """Headline figures of the overview page (no row when nothing is selected); stores the page's other parts."""
     t = Tables(spark, data_dir)
-    return pages.overview_page(t.matches, t.deliveries, DEFAULT_SELECTION)["headline"]
+    page = pages.overview_page(t.matches, t.deliveries, DEFAULT_SELECTION)
+    headline, out = page.pop("headline"), fresh_dir(spark, "overview-page")
+    for name, part in page.items():
+        part.write.parquet(f"{out}/{name}")
+    return headline
 
 
 def batting_page(spark: SparkSession, data_dir: str) -> DataFrame:
