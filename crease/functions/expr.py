@@ -110,3 +110,8 @@ def cricket_overs(legal_balls: str | Column) -> Column:
 def decimal_overs(legal_balls: str | Column) -> Column:
     """Legal balls / 6 rounded half to even at 1 decimal (63 balls is 10.5)."""
     return rnd(col(legal_balls).cast("double") / F.lit(6.0), 1)
+
+
+def venue_name(c: str | Column) -> Column:
+    """A venue's name with its spacing made regular: single spaces, none before a comma or at the ends."""
+    return F.trim(F.regexp_replace(F.regexp_replace(col(c), " +", " "), " ,", ","))

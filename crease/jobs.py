@@ -13,8 +13,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import batting, bowling, filters, form, history, matchups, overview, par, players, quality, ratings, search, standings, teams
-from crease.plans import forecast_reasons, ingest, winner_model
+from crease.operators import batting, bowling, filters, form, history, matchups, overview, par, players, quality, ratings, search, sides, standings, teams
+from crease.plans import chase_model, feature_trials, forecast_reasons, ingest, winner_model
 from crease.session import fresh_dir, shared_dir
 from crease.sources.tables import Tables, table_path
 from crease.streaming import feed, upserts
@@ -529,3 +529,25 @@ def explain_fixture_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the matches since 2020 by a model of the earlier ones, before and after calibration."""
     return winner_model.backtest_winner_model(spark, _t(spark, data_dir).matches, fresh_dir(spark, "backtest"))
+
+
+def form_and_venue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's forecast by the winner model as it is, and with recent form and the record at the venue."""
+    matches = _t(spark, data_dir).matches
+    return feature_trials.compare_features(spark, matches, sides.form_and_venue(matches), fresh_dir(spark, "form-and-venue"))
+
+
+def squad_ratings_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's forecast by the winner model as it is, and with ratings of both sides' squads."""
+    t = _t(spark, data_dir)
+    work = fresh_dir(spark, "squad-ratings")
+    sides.player_lines(t.deliveries).write.parquet(f"{work}/player_lines")
+    squads = sides.squad_strength(t.matches, spark.read.parquet(f"{work}/player_lines"))
+    return feature_trials.compare_features(spark, t.matches, squads, work)
+
+
+def chase_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chasing side's chance of reaching its target, after every over of every chase."""
+    t = _t(spark, data_dir)
+    shared_dir(spark)  # lineage is cut there
+    return chase_model.chase_win_chances(chase_model.chase_states(t.matches, t.deliveries))

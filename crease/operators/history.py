@@ -52,10 +52,11 @@ def labelled_matches(matches: DataFrame) -> DataFrame:
     return decided.withColumn("label", F.coalesce((F.col("winner") == F.col("team1")).cast("int"), F.lit(0)))
 
 
-def _sides(labelled: DataFrame) -> DataFrame:
-    """Two rows per decided match: (id, same, side, team, won); `same` marks a team against itself."""
+def match_sides(labelled: DataFrame, *columns: str) -> DataFrame:
+    """Two rows per decided match: (id, `columns`, same, side, team, won); `same` marks a team against itself."""
     return labelled.select(
         "id",
+        *columns,
         F.coalesce(F.col("team1") == F.col("team2"), F.lit(False)).alias("same"),
         F.inline(
             F.array(
@@ -68,7 +69,7 @@ def _sides(labelled: DataFrame) -> DataFrame:
 
 def prior_team_win_rate(matches: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Each side's decided matches and wins strictly before each decided match."""
-    sides = _sides(labelled_matches(matches)).withColumn("played", F.lit(1))
+    sides = match_sides(labelled_matches(matches)).withColumn("played", F.lit(1))
     prior = exclusive_running_totals(sides, ["team"], ["id", "side"], ["won", "played"], bucket_width=bucket_width)
     # A team against itself: what side 1 adds is of the same match, so side 2 takes it back.
     again = (F.col("side") == 2) & F.col("same")
@@ -167,7 +168,7 @@ def training_features(matches: DataFrame, cold_start: float = 0.0, bucket_width:
 
 def team_win_rates(matches: DataFrame) -> DataFrame:
     """Whole-history played, wins and win rate per team (scoring lookup)."""
-    sides = _sides(labelled_matches(matches))
+    sides = match_sides(labelled_matches(matches))
     agg = sides.groupBy("team").agg(F.count(F.lit(1)).alias("played"), F.sum("won").cast("long").alias("wins"))
     return agg.select("team", "played", "wins", ratio("wins", "played").alias("win_rate"))
 

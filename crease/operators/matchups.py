@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.expr import count_when, is_bowler_wicket, is_decided, is_legal, non_empty, phase, phase_order, ratio, rnd, sum_long
+from crease.functions.expr import count_when, is_bowler_wicket, is_decided, is_legal, non_empty, phase, phase_order, ratio, rnd, sum_long, venue_name
 from crease.operators.cleaning import distinct_matches, match_seasons
 
 # What tells balls apart that share over, ball and arrival time.
@@ -84,8 +84,7 @@ def venue_breakdown(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     Spacing in a venue's name does not matter. Balls become one row per match
     and innings before they meet the match table.
     """
-    name = F.trim(F.regexp_replace(F.regexp_replace("venue", " +", " "), " ,", ","))
-    played = distinct_matches(matches).select("id", name.alias("venue"), "winner").where("venue != ''")
+    played = distinct_matches(matches).select("id", venue_name("venue").alias("venue"), "winner").where("venue != ''")
     innings = deliveries.where("inning in (1, 2)").groupBy("match_id", "inning", "batting_team").agg(sum_long("total_runs").alias("runs"))
     scores = innings.groupBy("match_id").agg(
         F.sum(F.when(F.col("inning") == 1, F.col("runs"))).alias("first"), F.sum(F.when(F.col("inning") == 2, F.col("runs"))).alias("second"),

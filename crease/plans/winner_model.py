@@ -85,8 +85,9 @@ def saved_lookups(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     return spark.read.parquet(f"{fit}/team_rates"), spark.read.parquet(f"{fit}/pair_rates")
 
 
-def _estimator(settings: TreeSettings) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+def estimator(settings: TreeSettings, features: list[str] = FEATURES) -> Pipeline:
+    """The model before its fit, on columns `features` and `label`."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     trees = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -130,7 +131,7 @@ def train_match_winner_model(spark: SparkSession, matches: DataFrame, path: str,
     rows = laid_out(rows, settings)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
-    model = _estimator(settings).fit(train)
+    model = estimator(settings).fit(train)
     attempt = attempts.new_attempt()
     step = (attempts.latest_step(spark, path) or 0) + 1
     fit = attempts.attempt_path(path, "fit", step, attempt)
@@ -287,7 +288,7 @@ def backtest_winner_model(spark: SparkSession, matches: DataFrame, out_dir: str,
     parts = labelled_matches(matches).select("id", part.alias("part"))
     rows = training_features(matches).join(parts, "id").checkpoint(eager=True)
     later = rows.where("part <> 'fit'")
-    model = _estimator(settings).fit(laid_out(rows.where("part = 'fit'"), settings))
+    model = estimator(settings).fit(laid_out(rows.where("part = 'fit'"), settings))
     chance = vector_to_array("probability")[1] * 100.0
     scored = model.transform(later).select("id", "part", "label", chance.alias("model_pct")).checkpoint(eager=True)
     calibrated(scored.where("part = 'calibrate'"), scored).write.parquet(f"{out_dir}/forecasts")
