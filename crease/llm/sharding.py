@@ -19,6 +19,7 @@ An empty table gives no rows.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,6 @@ SHARDS = 16
 RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 40
 OVERFULL = 2.0
-MAX_ROUNDS = 8
 LARGE = 64  # a record over this part of a shard is placed on its own
 
 
@@ -76,19 +76,18 @@ def splitters(rows: DataFrame, total: int, ranges: int, seed: int = 0) -> pd.Dat
     per_range = total / ranges
     drawn = _sample(rows, ranges * SAMPLES_PER_RANGE / total, seed).sort_values(["key", "doc_id"])
     chosen = drawn.iloc[SAMPLES_PER_RANGE // 2 :: SAMPLES_PER_RANGE].drop_duplicates()
-    for again in range(1, MAX_ROUNDS):
+    for again in itertools.count(1):
         place = _range_of(chosen)
         sizes = rows.groupBy(place.alias("range")).agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
         overfull = sizes.where((F.col("bytes") > OVERFULL * per_range) & (F.col("n") > 1)).toPandas()
         if overfull.empty:
-            break
+            return chosen
         inside = rows.where(place.isin([int(x) for x in overfull["range"]]))
         more = _sample(inside, 4 * SAMPLES_PER_RANGE / per_range, seed + again).sort_values(["key", "doc_id"])
         before = len(chosen)
         chosen = pd.concat([chosen, more.iloc[:: SAMPLES_PER_RANGE * 2]]).drop_duplicates().sort_values(["key", "doc_id"])
-        if len(chosen) == before:  # one record larger than a range
-            break
-    return chosen
+        if len(chosen) == before:  # nothing left to part: what fills these ranges is equal in text and id
+            return chosen
 
 
 def deal(sizes: list[int], shards: int) -> tuple[list[int], np.ndarray]:

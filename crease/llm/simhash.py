@@ -41,6 +41,7 @@ SEED = 42
 BANDS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 AGREEING = 2  # bands that must agree: len(BANDS) - RADIUS
 PLACE_ROWS = 1 << 15
+PARTS = 1024  # of the neighbours of a node
 PLANES_AT_ONCE = 8
 ROWS_AT_ONCE = 1 << 15
 WORD = np.uint64(64)
@@ -214,22 +215,33 @@ def links(nodes: DataFrame, radius: int = RADIUS, place_rows: int = PLACE_ROWS)
     return dealt.repartition("place", "part").sortWithinPartitions("place", "part").transform(with_package).mapInArrow(compare, "node long, low long")
 
 
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """`pairs` (node, near) with m, the smallest `near` of each node.
+
+    A node's neighbours are dealt to `PARTS` parts. The minimum goes back to one row
+    for each part, and from there to the part's pairs, so no task holds a whole node.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("near"), F.lit(PARTS)))
+    parts = dealt.groupBy("node", "part").agg(F.min("near").alias("m"))
+    least = parts.groupBy("node").agg(F.min("m").alias("m"))
+    return dealt.join(parts.select("node", "part").join(least, "node"), ["node", "part"]).select("node", "near", "m")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, low): each node of `edges` (node, low < node) with the smallest node that it reaches.
 
     Alternates two steps until nothing changes: every node links its larger
     neighbours to its smallest one, then its smaller neighbours. A path of n
-    nodes collapses in about log n rounds. Both steps only take minimums, so a
-    node with very many neighbours needs no task that holds them all.
+    nodes collapses in about log n rounds. Both steps only take minimums, and a
+    node's neighbours are spread over many tasks.
     """
     edges, seen = stored(edges.distinct(), "links"), None
     while True:
         both = edges.union(edges.select(F.col("low"), F.col("node"))).toDF("node", "near")
-        least = both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("m", "node").alias("m"))
-        larger = both.join(least, "node").where("near > node").select(F.col("near").alias("node"), F.col("m").alias("low"))
+        larger = _with_least(both).where("near > node").select(F.col("near").alias("node"), F.least("m", "node").alias("low"))
         larger = stored(larger.distinct(), "links")
         least = larger.groupBy("node").agg(F.min("low").alias("m"))
-        smaller = larger.join(least, "node").where("low > m").select(F.col("low").alias("node"), F.col("m").alias("low"))
+        smaller = _with_least(larger.toDF("node", "near")).where("near > m").select(F.col("near").alias("node"), F.col("m").alias("low"))
         edges = stored(smaller.union(least.select("node", F.col("m").alias("low"))).distinct(), "links")
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if state == seen:
