@@ -8,7 +8,7 @@ their own.
 
 Features are the beginnings of words (four and five letters, and whole short
 words). How often each occurs in toxic and in other texts is counted over all
-labelled training documents; the features that separate them best are kept. The
+labelled training documents; the `MAX_FEATURES` that separate them best are kept. The
 weights are then fitted on a sample of at most `SAMPLE_DOCS` of these documents.
 Toxic and other texts are drawn separately, so that rare ones are not missed, and
 the bias is then set right for their shares in all labels.
@@ -157,8 +157,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Toxi
     most = {k: max(sample // 2, sample - n[1 - k]) for k in n}
     part = {k: 1.0 if n[k] <= most[k] else 0.9 * most[k] / n[k] for k in n}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]) * (1 << 40)
-    chosen = labelled.where(drawn).limit(sample)
-    rows = chosen.select("text", "toxic").transform(with_package).mapInArrow(vectors, "own array<int>, twin array<int>, toxic int").toArrow().to_pydict()
+    chosen = labelled.where(drawn).select("text", "toxic").transform(with_package).mapInArrow(vectors, "own array<int>, twin array<int>, toxic int")
+    # The limit gathers its rows in one task: by now short lists, whatever the length of the texts.
+    rows = chosen.limit(sample).toArrow().to_pydict()
     toxic = np.array(rows["toxic"], float)
     if not 0 < toxic.mean() < 1:
         return None
