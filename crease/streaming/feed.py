@@ -3,8 +3,9 @@
 Replays: the feed re-sends exact copies of rows, sometimes long after the
 original and across restarts. Every batch therefore stores a digest of each row
 that it counted, and drops rows whose digest an earlier batch has stored. A copy
-shares its original's match_id, so a batch only reads the digests of the range of
-matches that it touches, and nothing is kept in the stream's own state.
+shares its original's match_id, and digests are stored sorted by it, so a batch only
+reads those near the matches that it touches (see `touched`), however old these are.
+Nothing is kept in the stream's own state.
 
 Running totals: each micro-batch's new rows are reduced to partial
 aggregates that `foreachBatch` writes into a fresh attempt folder for that
@@ -14,16 +15,19 @@ exactly-once (a batch re-run after a failure writes a new attempt, and only
 one attempt per batch is read), it keeps distinct counts exact (partials
 keep the (player, match) grain), and the fold reads partials, far fewer rows
 than the feed. `compact_running_total` merges everything committed into a
-snapshot at the same grain; readers then take the latest snapshot plus the
-partials of later batches, so reads stay cheap however long the stream runs.
+snapshot at the same grain, and all digests into one sorted run; readers then take
+the latest snapshot plus what later batches wrote, so reads stay cheap however long
+the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +37,9 @@ from crease.plans import attempts
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
 from crease.session import shared_dir
 
-SEEN = "match_id long, row_digest string"
+SEEN = "match_id long, row_digest binary"
+DIGEST_BYTES = 16
+SLICES = 64
 
 
 def single_file_glob(path: str) -> str:
@@ -56,16 +62,49 @@ def read_upload_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def touched(batch: DataFrame, slices: int = SLICES) -> Column:
+    """A condition on match_id that holds for every match of `batch` and for few others.
+
+    The span of its ids is cut into equal slices, and each slice with a match gives the
+    range between its first and last. A batch with one old and one new match thus
+    gives two single ids, not all that lie between. Parquet skips what is in no range.
+    """
+    first, last = batch.agg(F.min("match_id"), F.max("match_id")).first()
+    if first is None:
+        return F.lit(False)
+    width = (last - first) // slices + 1
+    per_slice = batch.groupBy(F.floor((F.col("match_id") - first) / width)).agg(F.min("match_id").alias("low"), F.max("match_id").alias("high"))
+    ranges = per_slice.where("low is not null").collect()  # at most `slices` rows
+    return reduce(or_, [F.col("match_id").between(r["low"], r["high"]) for r in ranges])
+
+
+def _seen(spark: SparkSession, state_dir: str, upto: int | None) -> DataFrame | None:
+    """The stored digests of all batches up to number `upto`, or None if no batch has stored any."""
+    if attempts.committed(spark, state_dir) is None:
+        return None
+    snapshots = f"{state_dir}/snapshots"
+    covered = attempts.latest_step(spark, snapshots)
+    rows = attempts.read_committed(spark, state_dir, "seen", SEEN, after_step=covered, upto_step=upto)
+    if covered is not None:
+        rows = spark.read.schema(SEEN).parquet(attempts.latest_committed_path(spark, snapshots, "seen")).unionByName(rows)
+    return rows
+
+
+def _write_digests(rows: DataFrame, path: str) -> None:
+    rows.select("match_id", "row_digest").repartitionByRange("match_id").sortWithinPartitions("match_id").write.parquet(path)
+
+
 def new_rows(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """The distinct rows of `batch` that no batch before `batch_id` has counted, with their row_digest."""
     columns = [c for c in DELIVERY_FEED_COLUMNS if c in batch.columns]
     # Microseconds as a number: the JSON form of a timestamp is shorter than the timestamp.
     exact = [F.unix_micros(c).alias(c) if c == "received_at" else F.col(c) for c in columns]
-    rows = batch.dropDuplicates(columns).withColumn("row_digest", F.sha2(F.to_json(F.struct(*exact)), 256))
-    first, last = batch.agg(F.min("match_id"), F.max("match_id")).first()
-    seen = attempts.read_committed(batch.sparkSession, state_dir, "seen", SEEN, upto_step=batch_id - 1)
-    seen = seen.where(F.col("match_id").between(first, last)).select("row_digest")
-    return rows.join(seen, "row_digest", "left_anti")
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256)), 1, DIGEST_BYTES)
+    rows = batch.withColumn("row_digest", digest).dropDuplicates(["row_digest"])
+    seen = _seen(batch.sparkSession, state_dir, batch_id - 1)
+    if seen is None:
+        return rows
+    return rows.join(seen.where(touched(batch)).select("row_digest"), "row_digest", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -91,8 +130,7 @@ def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str,
         attempt = attempts.new_attempt()
         rows = new_rows(batch, state_dir, batch_id).persist()
         total.partial(rows).write.parquet(attempts.attempt_path(state_dir, "partials", batch_id, attempt))
-        digests = rows.select("match_id", "row_digest").repartitionByRange("match_id").sortWithinPartitions("match_id")
-        digests.write.parquet(attempts.attempt_path(state_dir, "seen", batch_id, attempt))
+        _write_digests(rows, attempts.attempt_path(state_dir, "seen", batch_id, attempt))
         attempts.commit(batch.sparkSession, state_dir, batch_id, attempt)
         rows.unpersist()
 
@@ -127,9 +165,9 @@ def read_running_total(spark: SparkSession, total: RunningTotal, state_dir: str)
 
 
 def compact_running_total(spark: SparkSession, total: RunningTotal, state_dir: str) -> None:
-    """Merge everything committed so far into one snapshot.
+    """Merge everything committed so far into one snapshot: the totals, and the digests of the rows counted.
 
-    Readers then read the snapshot and only the partials of later batches,
+    Readers then read the snapshot and only what later batches wrote,
     so reading stays cheap however many batches have run. The snapshot is a
     new committed attempt; nothing already written is changed.
     """
@@ -139,6 +177,7 @@ def compact_running_total(spark: SparkSession, total: RunningTotal, state_dir: s
     snapshots = f"{state_dir}/snapshots"
     attempt = attempts.new_attempt()
     total.merge(rows).write.parquet(attempts.attempt_path(snapshots, "rows", last, attempt))
+    _write_digests(_seen(spark, state_dir, last), attempts.attempt_path(snapshots, "seen", last, attempt))
     attempts.commit(spark, snapshots, last, attempt)
 
 

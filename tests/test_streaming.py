@@ -189,3 +189,22 @@ def test_replay_long_after_its_original_counts_once(spark, tmp_path):
     assert score() == [16]
     deliver("b", rows[2:] + rows[5:])
     assert score() == [24]
+
+
+def test_a_batch_reads_only_digests_near_its_matches(spark):
+    matches = lambda ids: spark.createDataFrame([(i,) for i in ids], "match_id long")
+    stored = matches(range(0, 100_000, 10))
+    for ids in ([50, 99_990], [70], [10, 20, 30, 50_000], range(0, 100_000, 500)):
+        read = {r[0] for r in stored.where(feed.touched(matches(ids))).collect()}
+        assert set(ids) <= read and (len(ids) > 4 or len(read) <= len(ids) + 1)
+    assert stored.where(feed.touched(matches([]))).isEmpty()
+
+
+def test_replays_of_compacted_batches_count_once(spark, sf001, feed_pieces, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    keep = lambda: feed.keep_running_total(spark, f"{source}/*", feed.LIVE_INNINGS, work, max_files_per_trigger=1)
+    move_in(spark, feed_pieces[0], source, 0)
+    before = rows_of_spark(keep())
+    feed.compact_running_total(spark, feed.LIVE_INNINGS, f"{work}/state")
+    move_in(spark, feed_pieces[0], source, 1)  # the whole first piece again
+    assert rows_of_spark(keep()) == before
