@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.expr import count_when, is_legal, non_empty
 from crease.operators.cleaning import match_seasons
+from crease.session import fresh_dir
 
 BALLS = 120  # legal balls of a full innings
 WICKETS = 10
@@ -74,7 +75,10 @@ def chase_win_chances(states: DataFrame) -> DataFrame:
         chance = rows.withColumn("_p", F.lit(50.0))
     else:
         fit = LogisticRegression(featuresCol="_features", labelCol="chase_won", regParam=1e-3, probabilityCol="_chances", rawPredictionCol="_raw", predictionCol="_guess")
-        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="_features"), fit]).fit(known)
+        # A fresh fit holds on to its session, which cannot be sent to tasks once it has observed a metric. A saved one does not.
+        folder = fresh_dir(states.sparkSession, "chase-model")
+        Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="_features"), fit]).fit(known).save(folder)
+        model = PipelineModel.load(folder)
         # With one outcome only in the known chases, the model has one class or two; a chance of winning is its last.
         chance = model.transform(rows).withColumn("_p", F.element_at(vector_to_array("_chances"), -1) * 100.0)
     return chance.select(*states.columns, F.when(F.col("needed") <= 0, 100.0).otherwise(F.col("_p")).alias("win_pct"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import data_root, duckdb_over, rows_of_duckdb, rows_of_spark
 from crease import jobs
@@ -71,3 +73,14 @@ def test_chase_chances_from_few_chases(spark, won):
     states = spark.createDataFrame([*known, (9, 20, 5, 0, 10, 0, True), (10, 20, 0, 3, 2, 1, True)], columns)
     got = {r["match_id"]: r["win_pct"] for r in chase_model.chase_win_chances(states).collect()}
     assert got[10] == 100 and got[9] == pytest.approx({None: 50, 0: 0, 1: 100}[won], abs=1)
+
+
+def test_chase_chances_after_an_observed_metric(spark):
+    shared_dir(spark)
+    rows = Observation("rows")
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get["n"] == 3
+    columns = "match_id long, over int, needed long, balls_left int, wickets long, chase_won int, is_test boolean"
+    states = spark.createDataFrame([(i, 10, 20 + 20 * i, 60, 3, int(i < 4), False) for i in range(8)], columns)
+    got = {r["match_id"]: r["win_pct"] for r in chase_model.chase_win_chances(states).collect()}
+    assert got[0] > 50 > got[7]
