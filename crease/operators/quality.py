@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expr import is_empty, is_decided
+from crease.functions.parts import dealt
 from crease.schema import DELIVERY_FEED_COLUMNS, MATCH_COLUMNS
 
 DELIVERY_RULES = [
@@ -36,14 +37,14 @@ def distinct_delivery_flags(deliveries: DataFrame, matches: DataFrame) -> DataFr
 
     Copies of a row are identical, so one aggregate over all columns counts
     them; this needs no sort of the table, unlike numbering copies with a
-    window. The match lookup is joined first: when that join shuffles on
-    match_id, its partitioning already clusters equal rows, so the aggregate
-    adds no second shuffle. The replay flag is not here: it depends on the
-    copy, not the row (see `flag_deliveries`).
+    window. The balls are dealt out by match once: the match lookup and the
+    aggregate then work within those parts. The replay flag is not here: it
+    depends on the copy, not the row (see `flag_deliveries`).
     """
     ids = matches.where(F.col("id").isNotNull()).select(F.col("id").alias("_known")).distinct()
     cols = [c for c in DELIVERY_FEED_COLUMNS if c in deliveries.columns]
-    joined = deliveries.join(ids, F.col("match_id") == F.col("_known"), "left")
+    # Hashing the few ids of a part spares sorting its balls.
+    joined = dealt(deliveries, "match_id").join(ids.hint("shuffle_hash"), F.col("match_id") == F.col("_known"), "left")
     rows = joined.groupBy(*[F.col(f"`{c}`") for c in cols], "_known").agg(F.count(F.lit(1)).alias("_copies"))
     extras = F.col("wide_runs") + F.col("bye_runs") + F.col("legbye_runs") + F.col("noball_runs") + F.col("penalty_runs")
     return rows.select(
@@ -141,7 +142,7 @@ def quarantine_matches(matches: DataFrame, deliveries: DataFrame) -> tuple[DataF
 def dedupe_delivery_replays(deliveries: DataFrame) -> DataFrame:
     """One row per distinct ball-by-ball row with its number of copies."""
     cols = [c for c in DELIVERY_FEED_COLUMNS if c in deliveries.columns]
-    return deliveries.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt(deliveries, "match_id").groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def orphan_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
