@@ -11,6 +11,7 @@ from crease.schema import DELIVERY_FEED_SCHEMA, MATCH_SCHEMA
 GATHERING = {
     "quarantine": lambda balls, matches, state: quality.quarantine_deliveries(balls, matches)[1],
     "validation": lambda balls, matches, state: quality.validate_deliveries(balls, matches),
+    "replays": lambda balls, matches, state: quality.dedupe_delivery_replays(balls),
 }
 
 
