@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.expr import count_when, cricket_overs, is_bowler_wicket, is_legal, non_empty, sum_long
+from crease.functions.parts import dealt
 from crease.operators.cleaning import clean_deliveries, match_seasons
 from crease.plans import attempts
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
@@ -100,7 +101,7 @@ def new_rows(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     # Microseconds as a number: the JSON form of a timestamp is shorter than the timestamp.
     exact = [F.unix_micros(c).alias(c) if c == "received_at" else F.col(c) for c in columns]
     digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256)), 1, DIGEST_BYTES)
-    rows = batch.withColumn("row_digest", digest).dropDuplicates(["row_digest"])
+    rows = dealt(batch, "match_id").withColumn("row_digest", digest).dropDuplicates(["match_id", "row_digest"])
     seen = _seen(batch.sparkSession, state_dir, batch_id - 1)
     if seen is None:
         return rows

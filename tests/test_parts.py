@@ -7,11 +7,13 @@ import pytest
 from crease.functions.parts import MOST_PARTS, dealt
 from crease.operators import quality
 from crease.schema import DELIVERY_FEED_SCHEMA, MATCH_SCHEMA
+from crease.streaming import feed
 
 GATHERING = {
     "quarantine": lambda balls, matches, state: quality.quarantine_deliveries(balls, matches)[1],
     "validation": lambda balls, matches, state: quality.validate_deliveries(balls, matches),
     "replays": lambda balls, matches, state: quality.dedupe_delivery_replays(balls),
+    "live innings": lambda balls, matches, state: feed.LIVE_INNINGS.partial(feed.new_rows(balls, state, 0)),
 }
 
 
