@@ -15,6 +15,7 @@ GATHERING = {
     "replays": lambda balls, matches, state: quality.dedupe_delivery_replays(balls),
     "live innings": lambda balls, matches, state: feed.LIVE_INNINGS.partial(feed.new_rows(balls, state, 0)),
     "batting totals": lambda balls, matches, state: feed.BATTING_TOTALS.partial(feed.new_rows(balls, state, 0)),
+    "bowling totals": lambda balls, matches, state: feed.BOWLING_TOTALS.partial(feed.new_rows(balls, state, 0)),
 }
 
 
