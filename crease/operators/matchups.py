@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expr import count_when, is_bowler_wicket, is_decided, is_legal, non_empty, phase, phase_order, ratio, rnd, sum_long, venue_name
+from crease.functions.parts import dealt
 from crease.operators.cleaning import distinct_matches, match_seasons
 
 # What tells balls apart that share over, ball and arrival time.
@@ -39,7 +40,7 @@ def batter_vs_bowler(deliveries: DataFrame) -> DataFrame:
 
 def _without_replays(deliveries: DataFrame) -> DataFrame:
     """Identical rows once, laid out by innings so that what follows needs no other shuffle."""
-    return deliveries.repartition("match_id", "inning").dropDuplicates()
+    return dealt(deliveries, "match_id", "inning").dropDuplicates()
 
 
 def innings_progression(deliveries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expr import count_when, is_legal, non_empty
+from crease.functions.parts import dealt
 from crease.operators.cleaning import match_seasons
 from crease.session import fresh_dir
 
@@ -24,7 +25,7 @@ def chase_states(matches: DataFrame, deliveries: DataFrame, test_from: int = 202
     result only. Matches of seasons from `test_from` on are marked as test. The balls
     are dealt out by match once; all that follows works within a match.
     """
-    balls = deliveries.where("inning in (1, 2)").repartition("match_id").dropDuplicates()
+    balls = dealt(deliveries.where("inning in (1, 2)"), "match_id").dropDuplicates()
     second = F.col("inning") == 2
     overs = balls.groupBy("match_id", "over").agg(
         F.sum(F.when(~second, F.col("total_runs"))).alias("first_runs"),

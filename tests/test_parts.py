@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crease.functions.parts import MOST_PARTS, dealt
-from crease.operators import quality
+from crease.operators import matchups, quality
 from crease.schema import DELIVERY_FEED_SCHEMA, MATCH_SCHEMA
 from crease.streaming import feed
 
@@ -16,6 +16,7 @@ GATHERING = {
     "live innings": lambda balls, matches, state: feed.LIVE_INNINGS.partial(feed.new_rows(balls, state, 0)),
     "batting totals": lambda balls, matches, state: feed.BATTING_TOTALS.partial(feed.new_rows(balls, state, 0)),
     "bowling totals": lambda balls, matches, state: feed.BOWLING_TOTALS.partial(feed.new_rows(balls, state, 0)),
+    "wickets": lambda balls, matches, state: matchups.fall_of_wickets(balls),
 }
 
 
