@@ -214,3 +214,12 @@ def test_par_scores_add_up_over_seasons(spark, sf0001):
         own = [r for r in rows if r["over"] == over]
         assert 2 * sum(r["innings"] for r in own if r["season"] is None) == sum(r["innings"] for r in own)
         assert all(r["low_score"] <= r["median_score"] <= r["high_score"] for r in own)
+
+
+def test_search_is_the_same_however_players_are_blocked(spark, monkeypatch):
+    players = spark.createDataFrame([(f"{a}{b} {c}son",) for a in "ABC" for b in ("nn", "da", "li") for c in ("Jack", "Sam")], "player string")
+    # Invented names.
+    searches = spark.createDataFrame([("ann jakson",), ("Bli samson",), ("",)], "search string")
+    whole = search.find_players(searches, players).collect()
+    monkeypatch.setattr(search, "BLOCK", 3)
+    assert len(whole) == 15 and sorted(search.find_players(searches, players).collect()) == sorted(whole)
