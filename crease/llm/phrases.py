@@ -13,7 +13,7 @@ over. Phrases are therefore counted by fingerprint first:
 3. A last pass groups the occurrences that the table lets through by fingerprint,
    each group with a pointer to its first occurrence. All others are compared with
    the pointer's words, so that a collision never counts. Only the text at the
-   pointers is written out, and Spark adds the counts up by that text.
+   pointers is written out, and the counts are added up by that text.
 
 Texts are lower-cased (A-Z only) and cut into pieces at `.,;:!?` and line breaks;
 phrases never cross a piece. Everything is counted by language; a null language
@@ -43,6 +43,8 @@ CHUNK_BYTES = 2 << 20
 # Bits for each frequent fingerprint, and the largest table (64 MB).
 BITS_EACH, MAX_BITS = 16, 1 << 29
 SALTS = 64
+# Fingerprints are added up in 2^SLICE_BITS slices, by their leading bits.
+SLICE_BITS = 10
 
 SPACE, LETTER, BREAK = 0, 1, 2
 CLASSES = np.full(256, LETTER, np.uint8)
@@ -177,8 +179,37 @@ class Sieve:
         return (_marks(self.folder, self.bits)[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def fingerprint_counts(docs: DataFrame, sizes: tuple[int, ...], pairs: Sieve | None = None) -> DataFrame:
-    """(print, n) of all runs of so many words; with `pairs`, of those whose pairs of neighbours all pass it."""
+def sliced(prints: np.ndarray, counts: np.ndarray, texts: pa.StringArray | None = None) -> pa.RecordBatch:
+    """(slice, prints, counts) of ascending fingerprints: those with the same leading bits packed into one row.
+
+    With `texts`, (slice, texts, lengths, counts): their bytes in place of the fingerprints.
+    """
+    starts = np.arange(1 << SLICE_BITS, dtype=np.uint64) << np.uint64(64 - SLICE_BITS)
+    edges = np.append(np.searchsorted(prints, starts), len(prints))
+    packed = lambda data, ends: pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), data])
+    numbers = lambda values: packed(pa.py_buffer(values), edges * values.itemsize)
+    columns = {"slice": pa.array(np.arange(len(starts), dtype=np.int32))}
+    if texts is None:
+        columns["prints"] = numbers(prints)
+    else:
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[: len(texts) + 1]
+        columns |= {"texts": packed(texts.buffers()[2], offsets[edges]), "lengths": numbers(np.diff(offsets))}
+    columns["counts"] = numbers(counts.astype(np.uint32))
+    return pa.RecordBatch.from_pydict(columns).filter(pa.array(np.diff(edges) > 0))
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all rows of a packed column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def frequent_fingerprints(docs: DataFrame, sizes: tuple[int, ...], min_count: int, pairs: Sieve | None = None) -> DataFrame:
+    """(print) of the runs of so many words with `min_count` or more occurrences.
+
+    With `pairs`, only runs whose pairs of neighbours all pass it are counted.
+    Fingerprints travel packed by slice and are added up as arrays: there are too
+    many of them, most of them rare, for a row each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,10 +224,18 @@ def fingerprint_counts(docs: DataFrame, sizes: tuple[int, ...], pairs: Sieve | N
                     if pairs:
                         at = at[np.logical_and.reduce([passing[at + k] for k in range(n - 1)])]
                     found.append(part.prints(at, n))
-                prints, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["print", "n"])
+                yield sliced(*np.unique(np.concatenate(found), return_counts=True))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        prints, counts = unpacked(rows["prints"], np.uint64), unpacked(rows["counts"], np.uint32)
+        order = np.argsort(prints)
+        prints = prints[order]
+        first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+        frequent = np.add.reduceat(counts[order], first, dtype=np.int64) >= min_count
+        return pa.table({"print": prints[first[frequent]].view(np.int64)})
 
-    return docs.transform(with_package).mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+    counted = docs.transform(with_package).mapInArrow(count, "slice int, prints binary, counts binary")
+    return counted.groupBy("slice").applyInArrow(add_up, "print long")
 
 
 def verified_groups(part: Chunk, at: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -213,25 +252,43 @@ def verified_groups(part: Chunk, at: np.ndarray, n: int) -> Iterator[tuple[np.nd
 
 
 def phrase_counts(docs: DataFrame, frequent: Sieve, min_count: int) -> DataFrame:
-    """(lang, size, phrase, n) of all phrases with `min_count` or more occurrences; size 0 counts all words."""
+    """(lang, size, phrase, n) of all phrases with `min_count` or more occurrences; size 0 counts all words.
+
+    Texts travel as fingerprints do, packed by slice, and are compared in full where they are added up.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, names in chunks(batch):
-                words = np.bincount(part.lang, minlength=len(names))
-                yield rows(names, np.arange(len(names)), 0, pa.array([""] * len(names)), words)
+                # An empty phrase stands for all words of its language.
+                found = [(part.seeds, np.arange(len(names)), pa.array([""] * len(names)), np.bincount(part.lang, minlength=len(names)))]
                 for n in range(1, MAX_WORDS + 1):
                     at = part.runs(n)
                     at = at[frequent.passes(part.prints(at, n))]
                     for pointer, counts in verified_groups(part, at, n):
-                        yield rows(names, part.lang[pointer], n, part.phrases(pointer, n), counts)
-
-    def rows(names: pa.Array, lang: np.ndarray, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [names.take(pa.array(lang)), pa.array(np.full(len(lang), size, np.int32)), phrases, pa.array(counts.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
-
-    found = docs.transform(with_package).mapInArrow(write, "lang string, size int, phrase string, n long")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= min_count))
+                        found.append((part.prints(pointer, n), part.lang[pointer], part.phrases(pointer, n), counts))
+                prints, lang, phrases, counts = zip(*found)
+                prints = np.concatenate(prints)
+                order = np.argsort(prints)
+                # No phrase holds a line break, so the last one ends the language.
+                texts = pc.binary_join_element_wise(names.take(pa.array(np.concatenate(lang)[order])), pa.concat_arrays(phrases).take(pa.array(order)), "\n")
+                yield sliced(prints[order], np.concatenate(counts)[order], texts)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        offsets = np.append(0, np.cumsum(unpacked(rows["lengths"], np.int32), dtype=np.int64))
+        data = pa.py_buffer(b"".join(rows["texts"].to_pylist()))
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data).dictionary_encode()
+        # Sums of doubles are exact up to 2^53.
+        n = np.bincount(texts.indices.to_numpy(), unpacked(rows["counts"], np.uint32)).astype(np.int64)
+        total = pc.ends_with(texts.dictionary, "\n").to_numpy(zero_copy_only=False)
+        kept = np.flatnonzero(total | (n >= min_count))
+        both = pc.split_pattern(texts.dictionary.take(pa.array(kept)), "\n", max_splits=1, reverse=True)
+        lang, phrase = (pc.list_element(both, i).cast(pa.string()) for i in (0, 1))
+        size = np.where(total[kept], 0, pc.count_substring(phrase, " ").to_numpy() + 1)
+        return pa.table({"lang": lang, "size": pa.array(size.astype(np.int32)), "phrase": phrase, "n": n[kept]})
+
+    found = docs.transform(with_package).mapInArrow(write, "slice int, texts binary, lengths binary, counts binary")
+    return found.groupBy("slice").applyInArrow(add_up, "lang string, size int, phrase string, n long")
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -267,9 +324,8 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, covered_
     a longer one covers, with `covered_pct` percent of their occurrences or more, are left out.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    frequent = lambda counted, name: stored(counted.where(F.col("n") >= min_count).select("print"), name)
-    short = frequent(fingerprint_counts(docs, (1, 2)), "short-phrases")
-    long = frequent(fingerprint_counts(docs, tuple(range(3, MAX_WORDS + 1)), Sieve(short)), "long-phrases")
+    short = stored(frequent_fingerprints(docs, (1, 2), min_count), "short-phrases")
+    long = stored(frequent_fingerprints(docs, tuple(range(3, MAX_WORDS + 1)), min_count, Sieve(short)), "long-phrases")
     counts = stored(phrase_counts(docs, Sieve(short.union(long)), min_count), "phrases")
     totals = counts.where("size = 0").select("lang", F.col("n"))
     kept = scored(counts).join(longer_phrases(counts), ["lang", "phrase"], "left")
