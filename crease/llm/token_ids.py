@@ -1,29 +1,42 @@
-"""Text to token ids, encoding every distinct word once per worker.
+"""Text to token ids, encoding every distinct piece of text once per worker.
 
-The vocabularies used here split text at white space before they merge
-anything, so the ids of a text are the ids of its space-separated words in a
-row. Running text repeats its words, and a table of known words saves most of
-the tokenizer's work.
+A vocabulary cuts a text into pieces (a run of letters, a digit, a run of other
+characters) and merges only within these. Running text repeats its pieces, and a
+table of known ones saves most of the tokenizer's work.
+
+Texts are cut here as the vocabulary would cut them. Texts with characters whose
+handling is less plain, and other kinds of vocabulary, go by whole words instead:
+all vocabularies used here split text at white space.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-# Characters of text per round of encoding, and of words kept in the table.
-ROUND_CHARS = 1 << 20
+# Characters of pieces and words kept in the tables, with an allowance for each.
 TABLE_CHARS = 40 << 20
 WORD_OVERHEAD = 32
-LINE_WORDS = 1000
-MARKS = ".,"
+
+# The steps of a vocabulary whose pieces PIECES finds in a lower-case text.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+PRETOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+LETTERS, NUMBERS = "a-zªµºß-öø-ÿĀ-ſȘ-țЀ-ҁҊ-ӿぁ-ゔァ-ヺ一-龥가-힣", "0-9²³¹¼-¾"
+PIECES = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+")
+# Characters outside these may combine with others, or change class or case between versions of Unicode.
+UNUSUAL = re.compile("[^\0-\x1b\x20-įı-ſȘ-țЀ-ҁҊ-ӿ‐-‧‰-⁞€™、-〃〈-】ぁ-ゔァ-ヺ一-龥가-힣]")
 
 
 def default_vocabulary() -> str:
@@ -41,8 +54,20 @@ def _encoder(vocabulary: str) -> "WordEncoder":
     return WordEncoder(vocabulary)
 
 
+class Known(dict):
+    """Ids by text; what is not there yet is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode, self.chars = encode, 0
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = self.encode(text)
+        self.chars += len(text) + WORD_OVERHEAD
+        return ids
+
+
 class WordEncoder:
-    """Encodes texts; its table of words is emptied once it is full."""
+    """Encodes texts; its tables of pieces and words are emptied once they are full."""
 
     def __init__(self, vocabulary: str, table_chars: int = TABLE_CHARS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
@@ -51,72 +76,47 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.size = self.tokenizer.get_vocab_size()
         self.code = "H" if self.size <= 1 << 16 else "I"
-        self.table_chars, self.held, self.table = table_chars, 0, {}
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends_word = suffix and np.zeros(self.size, bool)
-        if suffix:
-            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-
-    def _each(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array(self.code, e.ids).tobytes() for e in encoded]
-
-    def _letters(self, words: list[str]) -> list[bytes]:
-        """Words of letters only, many to a line: a call for each would cost more than the encoding."""
-        lines = [words[at : at + LINE_WORDS] for at in range(0, len(words), LINE_WORDS)]
-        out = []
-        for line, e in zip(lines, self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
-            ids = np.array(e.ids, self.code)
-            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
-            if len(stops) != len(line):  # the tokenizer sees other letters than Python does
-                out += self._each(line)
-                continue
-            data = ids.tobytes()
-            out += [data[a:b] for a, b in zip([0, *stops], stops)]
-        return out
-
-    def _learn(self, words: set[str]) -> None:
-        new = words - self.table.keys()
-        size = sum(map(len, new)) + WORD_OVERHEAD * len(new)
-        if self.table and self.held + size > self.table_chars:
-            self.table, self.held, new = {}, 0, words
-            size = sum(map(len, new)) + WORD_OVERHEAD * len(new)
-        self.held += size
-        if self.ends_word is None:
-            new = list(new)
-            self.table.update(zip(new, self._each(new)))
-            return
-        # "There," has the ids of "there" and of ",".
-        stems, marks, others = {}, {}, []
-        for word in new:
-            stem = word[:-1] if word[-1:] in MARKS else word
-            if stem.isalpha() and "Σ" not in stem:  # whose lower case depends on its place
-                stems[word] = stem.lower()
-                marks[word] = word[len(stem):]
-            else:
-                others.append(word)
-        self.table.update(zip(others, self._each(others)))
-        letters = [x for x in {*stems.values()} if x.isalpha()]
-        known = dict(zip(letters, self._letters(letters)))
-        known.update((x, self._each([x])[0]) for x in {*stems.values()} - known.keys())
-        mark = dict(zip(["", *MARKS], self._each(["", *MARKS])))
-        self.table.update((w, known[x] + mark[marks[w]]) for w, x in stems.items())
-
-    def encode(self, texts: list[str | None], end_id: int | None = END_ID) -> Iterator[bytes]:
+        steps = json.loads(self.tokenizer.to_str())
+        self.added = [token["content"] for token in steps["added_tokens"]]
+        self.cuts_plainly = (
+            (steps["normalizer"] or {}).get("normalizers") == NORMALIZERS
+            and (steps["pre_tokenizer"] or {}).get("pretokenizers") == PRETOKENIZERS
+            and not any(token["normalized"] for token in steps["added_tokens"])
+        )
+        self.model, self.table_chars = self.tokenizer.model, table_chars
+        self._empty()
+
+    def _empty(self) -> None:
+        self.pieces, self.words = Known(self._piece), Known(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isprintable()):
+            [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)  # its bytes as characters
+        return array(self.code, [token.id for token in self.model.tokenize(piece)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if self._is_plain(word):
+            return self._plain(word)
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return self.cuts_plainly and not UNUSUAL.search(text) and not any(token in text for token in self.added)
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
+
+    def encode(self, texts: Iterable[str | None], end_id: int | None = END_ID) -> Iterator[bytes]:
         """The ids of each text as little-endian bytes, `end_id` last; null is empty."""
         end = b"" if end_id is None else array(self.code, [end_id]).tobytes()
-        at = 0
-        while at < len(texts):
-            split, chars, words = [], 0, set()
-            while at < len(texts) and chars < ROUND_CHARS:
-                text = texts[at] or ""
-                split.append(text.replace("\n", " ").split(" "))
-                words.update(split[-1])
-                chars, at = chars + len(text), at + 1
-            self._learn(words)
-            get = self.table.__getitem__
-            for one in split:
-                yield b"".join(map(get, one)) + end
+        for text in texts:
+            text = text or ""
+            if self._is_plain(text):
+                ids = self._plain(text)
+            else:
+                ids = b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+            if self.pieces.chars + self.words.chars > self.table_chars:
+                self._empty()
+            yield ids + end
 
 
 def encoded_batches(

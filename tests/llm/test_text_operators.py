@@ -68,6 +68,17 @@ def test_word_table_gives_the_tokenizers_own_ids(texts, expected_ids):
         assert [np.frombuffer(x, "<u2").tolist() for x in got] == list(expected_ids.values())
 
 
+def test_each_piece_of_text_is_encoded_once():
+    encoder = WordEncoder(default_vocabulary())
+    parts = ["Stone", "stone,", "(STONE)", "stone's", "été", "ÉTÉ.", "\x01stone", "Ωστόσο", "stone\u0301", "m²", "石stone"]
+    text = " ".join(parts[:6])
+    assert np.frombuffer(next(encoder.encode([text], None)), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(encoder.pieces) == sorted(["stone", ",", "(", ")", "'s", "été", "."])
+    for seed in range(200):  # made-up runs of usual and unusual characters
+        text = "".join(random.Random(seed).choices([*parts, " ", "'", "1", ".", "!", "\t", "\u200b", "İ"], k=12))
+        assert np.frombuffer(next(encoder.encode([text], None)), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequence_files_round_trip(spark, docs, expected_ids):
     folder = fresh_dir(spark, "sequences")
     manifest = sequence_files.write_sequences(docs, folder, default_vocabulary(), length=64).collect()
