@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expr import NO_RESULT
+from crease.functions.parts import dealt
 
 WIN_POINTS, NO_RESULT_POINTS = 2, 1
+FIXTURES_EACH = 100  # that one task plays out, 10,000 times each
 
 
 def _sides(rows: DataFrame, points1, points2) -> DataFrame:
@@ -53,9 +55,12 @@ def simulate_points_table(matches: DataFrame, fixtures: DataFrame, runs: int = 1
     table = current_points(matches, fixtures)
     every_run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "fixture_id", "run"), 11) / F.lit(float(1 << 53))
-    # Few rows become many here: spread them first.
-    played = fixtures.repartition("fixture_id").select("*", every_run).withColumn("first", (draw * 100 < F.col("team1_win_pct")).cast("int"))
-    won = _sides(played, F.col("first") * WIN_POINTS, (1 - F.col("first")) * WIN_POINTS).select("season", "run", "team", "points")
+    # Few rows become many here. Spark would join parts of so few bytes into one again, had they no set number.
+    spread = dealt(fixtures, "fixture_id", rows_each=FIXTURES_EACH)
+    winner = F.when(draw * 100 < F.col("team1_win_pct"), F.col("team1")).when(F.col("team1_win_pct").isNotNull(), F.col("team2"))
+    played = spread.select("season", "fixture_id", "team1", "team2", "team1_win_pct", every_run)
+    # Losers gain nothing, and every team has a row for each run below.
+    won = played.select("season", "run", winner.alias("team"), F.lit(WIN_POINTS).cast("long").alias("points")).where("team is not null")
     start = table.select("season", every_run, "team", "points")
     final = won.unionByName(start).groupBy("season", "run", "team").agg(F.sum("points").alias("points"))
     one_run = Window.partitionBy("season", "run")  # a row a team

@@ -95,3 +95,10 @@ def test_projected_points(spark, matches):
     assert rows_of_spark(standings.simulate_points_table(played, fixtures.repartition(3), runs=50)) == rows_of_spark(
         standings.simulate_points_table(played, fixtures.coalesce(1), runs=50)
     )
+
+
+def test_seasons_are_played_out_in_many_tasks(spark):
+    played = spark.createDataFrame([], "season int, team1 string, team2 string, winner string")
+    fixtures = spark.range(250).selectExpr("id AS fixture_id", "2024 AS season", "'A' AS team1", "'B' AS team2", "50.0D AS team1_win_pct")
+    plan = standings.simulate_points_table(played, fixtures, runs=5)._jdf.queryExecution().executedPlan().toString()
+    assert "3), REPARTITION_BY_NUM" in plan
