@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.expr import count_when, cricket_overs, is_bowler_wicket, is_legal, non_empty, sum_long
-from crease.functions.parts import dealt
+from crease.functions.parts import dealt, parts_for
 from crease.operators.cleaning import clean_deliveries, match_seasons
 from crease.plans import attempts
 from crease.schema import DELIVERY_FEED_COLUMNS, DELIVERY_FEED_SCHEMA, UPLOAD_SCHEMA
@@ -41,6 +41,7 @@ from crease.session import shared_dir
 SEEN = "match_id long, row_digest binary"
 DIGEST_BYTES = 16
 SLICES = 64
+FED_EACH = 500_000  # balls that one task sorts by season
 
 
 def single_file_glob(path: str) -> str:
@@ -313,11 +314,18 @@ def start_delivery_feed(spark: SparkSession, source: str, matches: DataFrame, ta
     shared folder, so no batch re-reads the match table. Matches added while
     the stream runs get a NULL season until the next start, which reads the
     match table again.
+
+    A task sorts its balls by season to write them. The balls waiting at the start
+    decide how many tasks share them, so that none sorts more as the feed grows.
     """
     stream = clean_deliveries(read_delivery_stream(spark, source, max_files_per_trigger))
+    parts = parts_for(spark.read.schema(DELIVERY_FEED_SCHEMA).parquet(source).count(), FED_EACH)
+    if parts > 1:
+        stream = stream.repartition(parts, "match_id")
     shared_dir(spark)
     seasons = match_seasons(matches).withColumnRenamed("id", "_id").checkpoint(eager=True)
-    fed = stream.join(seasons, stream["match_id"] == seasons["_id"], "left").select(*DELIVERY_FEED_COLUMNS, "season")
+    # Hashing the few matches of a part spares sorting its balls once more.
+    fed = stream.join(seasons.hint("shuffle_hash"), stream["match_id"] == seasons["_id"], "left").select(*DELIVERY_FEED_COLUMNS, "season")
     writer = (
         fed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)

@@ -208,3 +208,13 @@ def test_replays_of_compacted_batches_count_once(spark, sf001, feed_pieces, tmp_
     feed.compact_running_total(spark, feed.LIVE_INNINGS, f"{work}/state")
     move_in(spark, feed_pieces[0], source, 1)  # the whole first piece again
     assert rows_of_spark(keep()) == before
+
+
+def test_waiting_balls_are_shared_by_tasks(spark, sf001, tmp_path, monkeypatch):
+    t = Tables(spark, sf001)
+    t.deliveries.coalesce(1).write.parquet(f"{tmp_path}/source")
+    monkeypatch.setattr(feed, "FED_EACH", 10_000)
+    feed.start_delivery_feed(spark, f"{tmp_path}/source", t.matches, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    table = feed.read_delivery_table(spark, f"{tmp_path}/table")
+    assert table.count() == t.deliveries.count()
+    assert table.select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).distinct().count() == 7
