@@ -320,12 +320,12 @@ def start_delivery_feed(spark: SparkSession, source: str, matches: DataFrame, ta
     """
     stream = clean_deliveries(read_delivery_stream(spark, source, max_files_per_trigger))
     parts = parts_for(spark.read.schema(DELIVERY_FEED_SCHEMA).parquet(source).count(), FED_EACH)
-    if parts > 1:
-        stream = stream.repartition(parts, "match_id")
     shared_dir(spark)
     seasons = match_seasons(matches).withColumnRenamed("id", "_id").checkpoint(eager=True)
     # Hashing the few matches of a part spares sorting its balls once more.
     fed = stream.join(seasons.hint("shuffle_hash"), stream["match_id"] == seasons["_id"], "left").select(*DELIVERY_FEED_COLUMNS, "season")
+    if parts > 1:  # after the join, for which Spark may choose another number
+        fed = fed.repartition(parts, "match_id")
     writer = (
         fed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
