@@ -9,6 +9,7 @@ import glob
 import pytest
 from conftest import rows_of_spark
 
+from crease import jobs
 from crease.operators import standings
 from crease.plans import attempts, ingest
 from crease.schema import DELIVERY_FEED_SCHEMA, MATCH_SCHEMA, UPLOAD_SCHEMA
@@ -75,6 +76,18 @@ def test_refresh_totals_and_replacement(spark, matches, tmp_path):
     assert len(written) == 7
 
 
+def test_refreshed_csv_copy_is_compressed_and_whole(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "shared_dir", lambda spark: str(tmp_path))
+    jobs.refresh_stored_tables(spark, sf0001)
+    (out,) = glob.glob(f"{tmp_path}/stored-tables-*")
+    copies, stored = (attempts.latest_committed_path(spark, out, name) for name in ("csv", "deliveries"))
+    for table in ("matches", "deliveries"):
+        parts = glob.glob(f"{copies}/{table}/part-*")
+        assert parts and all(part.endswith(".csv.gz") for part in parts)
+    balls = ingest.read_exported_csv(spark, f"{copies}/deliveries", DELIVERY_FEED_SCHEMA)
+    assert rows_of_spark(balls) == rows_of_spark(spark.read.parquet(stored).select(balls.columns))
+
+
 def test_projected_points(spark, matches):
     played = matches.na.fill({"winner": "No Result"})
     fixtures = spark.createDataFrame(
