streaming_batting_totals: each batch of the feed is read once

Symptom: A batch was read in full to count its balls and again to deal them out; from the second batch on, twice more to find the matches it touches.
Evidence: Over 6.3 million balls the query read 13.0 million rows, took 963 CPU seconds a GB and shuffled 384 MB. The slowest stage sorted all 22 columns of every ball to drop replays.
Fix: One pass computes each ball's digest and keeps it with the few columns that the total needs. Counting, dropping replays and finding matches work on those.
Effect: at 1 GB of input CPU 1419 -> 1012 s, shuffle 3.86 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 8.03 GB, longest task 11 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7725 -> 4498 s, shuffle 23.23 -> 19.65 GB, spill 16.67 -> 0.00 GB, read 74.50 -> 47.97 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 1567 -> 962 s, shuffle 4.22 -> 3.28 GB, spill 1.11 -> 0.36 GB, read 13.83 -> 8.81 GB, longest task 226 -> 81 s, peak JVM execution memory of a task 1208 -> 671 MB.

@@ -96,13 +96,23 @@ def _write_digests(rows: DataFrame, path: str) -> None:
     rows.select("match_id", "row_digest").repartitionByRange("match_id").sortWithinPartitions("match_id").write.parquet(path)
 
 
-def new_rows(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """The distinct rows of `batch` that no batch before `batch_id` has counted, with their row_digest."""
+def with_digest(batch: DataFrame, *kept: str) -> DataFrame:
+    """The columns `kept` of `batch`, and as row_digest a digest of each whole row."""
     columns = [c for c in DELIVERY_FEED_COLUMNS if c in batch.columns]
     # Microseconds as a number: the JSON form of a timestamp is shorter than the timestamp.
     exact = [F.unix_micros(c).alias(c) if c == "received_at" else F.col(c) for c in columns]
     digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256)), 1, DIGEST_BYTES)
-    rows = dealt(batch, "match_id").withColumn("row_digest", digest).dropDuplicates(["match_id", "row_digest"])
+    return batch.select(*kept, digest.alias("row_digest"))
+
+
+def new_rows(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """The distinct rows of `batch` that no batch before `batch_id` has counted, with their row_digest.
+
+    Rows that come with a row_digest (see `with_digest`) need no other columns than match_id and those wanted.
+    """
+    if "row_digest" not in batch.columns:
+        batch = with_digest(batch, *batch.columns)
+    rows = dealt(batch, "match_id").dropDuplicates(["match_id", "row_digest"])
     seen = _seen(batch.sparkSession, state_dir, batch_id - 1)
     if seen is None:
         return rows
@@ -115,23 +125,30 @@ class RunningTotal:
 
     `merge` combines partials into fewer rows of the same grain and schema
     (used to compact many batches into one snapshot); `fold` turns rows of
-    that grain into the totals.
+    that grain into the totals. `columns` are the feed's columns that `partial` uses.
     """
 
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame]
     partial_schema: str
+    columns: tuple[str, ...]
 
 
 def start_running_total(stream: DataFrame, total: RunningTotal, state_dir: str, checkpoint_dir: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start keeping `total` over `stream`; partials go to state_dir."""
+    """Start keeping `total` over `stream`; partials go to state_dir.
+
+    Every pass over a batch reads its files again, with all their columns. So one pass
+    keeps what the total needs, and the rest works on that.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = attempts.new_attempt()
-        rows = new_rows(batch, state_dir, batch_id).persist()
+        balls = with_digest(batch, *total.columns).persist()
+        rows = new_rows(balls, state_dir, batch_id).persist()
         total.partial(rows).write.parquet(attempts.attempt_path(state_dir, "partials", batch_id, attempt))
+        balls.unpersist()
         _write_digests(rows, attempts.attempt_path(state_dir, "seen", batch_id, attempt))
         attempts.commit(batch.sparkSession, state_dir, batch_id, attempt)
         rows.unpersist()
@@ -218,6 +235,7 @@ LIVE_INNINGS = RunningTotal(
     _innings_merge,
     _innings_fold,
     "match_id long, inning int, runs long, wickets long, legal_balls long, extras long, last_received_at timestamp",
+    ("match_id", "inning", "total_runs", "player_dismissed", "wide_runs", "noball_runs", "extra_runs", "received_at"),
 )
 
 
@@ -251,6 +269,7 @@ BATTING_TOTALS = RunningTotal(
     _batting_merge,
     _batting_fold,
     "batsman string, match_id long, runs long, balls_faced long, fours long, sixes long",
+    ("match_id", "batsman", "batsman_runs", "wide_runs"),
 )
 
 
@@ -281,6 +300,7 @@ BOWLING_TOTALS = RunningTotal(
     _bowling_merge,
     _bowling_fold,
     "bowler string, match_id long, legal_balls long, runs_conceded long, wickets long",
+    ("match_id", "bowler", "total_runs", "wide_runs", "noball_runs", "dismissal_kind"),
 )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import duckdb_over, rows_of_duckdb, rows_of_spark
 from crease.plans import ingest
+from crease.schema import DELIVERY_FEED_SCHEMA
 from crease.sources.tables import Tables
 from crease.streaming import feed, upserts
 
@@ -218,3 +219,38 @@ def test_waiting_balls_are_shared_by_tasks(spark, sf001, tmp_path, monkeypatch):
     table = feed.read_delivery_table(spark, f"{tmp_path}/table")
     assert table.count() == t.deliveries.count()
     assert table.select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).distinct().count() == 7
+
+
+def deliver_balls(spark, path, balls):
+    """Store `balls`, dicts of columns; columns left out are NULL."""
+    rows = [tuple(ball.get(c) for c in DELIVERY_FEED_SCHEMA.names) for ball in balls]
+    spark.createDataFrame(rows, DELIVERY_FEED_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def test_each_batch_is_read_once(spark, tmp_path):
+    balls = [{"match_id": n // 10, "ball": n, "total_runs": 1} for n in range(60)]
+    deliver_balls(spark, f"{tmp_path}/feed/a", balls[:40])
+    deliver_balls(spark, f"{tmp_path}/feed/b", balls[30:])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(ball):
+        read.add(1)
+        return ball
+
+    stream = feed.read_delivery_stream(spark, f"{tmp_path}/feed/*", 1).withColumn("ball", counted("ball"))
+    feed.start_running_total(stream, feed.LIVE_INNINGS, f"{tmp_path}/state", f"{tmp_path}/checkpoint").awaitTermination()
+    assert read.value == 40 + 30
+    assert feed.read_running_total(spark, feed.LIVE_INNINGS, f"{tmp_path}/state").agg(F.sum("runs")).first()[0] == 60
+
+
+@pytest.mark.parametrize("total", [feed.LIVE_INNINGS, feed.BATTING_TOTALS, feed.BOWLING_TOTALS], ids=["innings", "batting", "bowling"])
+def test_rows_with_missing_values_count_once(spark, tmp_path, total):
+    ball = {"match_id": 1, "inning": 1, "batsman": "A", "bowler": "B", "total_runs": 4, "batsman_runs": 4, "wide_runs": 0, "noball_runs": 0}
+    without = [{k: v for k, v in ball.items() if k != gone} for gone in ball]
+    # Rows that differ only in a column that no total uses are different balls.
+    others = [ball | {"fielder": ""}, ball | {"fielder": "C"}, ball | {"batsman": ""}, {}]
+    deliver_balls(spark, f"{tmp_path}/balls", 2 * [ball, *without, *others])
+    got = feed.keep_running_total(spark, f"{tmp_path}/balls", total, f"{tmp_path}/work")
+    distinct = spark.read.parquet(f"{tmp_path}/balls").distinct()
+    assert rows_of_spark(got) == rows_of_spark(total.fold(total.partial(distinct)))
